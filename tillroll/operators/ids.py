@@ -1,10 +1,11 @@
 """Gap-free numbering of rows in a given order, without a global window.
 
 A window with no partition key sorts everything in one task. Instead the rows
-are cut into ranges of the first order column at approximate quantiles; each
-range is numbered by its own window, and the ranges are shifted by the sizes
-of the ranges before them. Only the cut points and one count per range (both
-bounded by the number of ranges) reach the driver.
+are cut into ranges of the first order column at cut points taken from a
+small random sample; each range is numbered by its own window, and the ranges
+are shifted by the sizes of the ranges before them. Only the sample (about
+``SAMPLE_PER_RANGE`` values per range) and one count per range reach the
+driver, whatever the size of the input.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_RANGES = 64
+SAMPLE_PER_RANGE = 64
 
 
 def number_rows(df: DataFrame, order_cols: list[str], start: int | Column, id_col: str,
@@ -25,9 +27,11 @@ def number_rows(df: DataFrame, order_cols: list[str], start: int | Column, id_co
     order column stay in one range, so they are numbered together.
     """
     first = order_cols[0]
-    probs = [i / ranges for i in range(1, ranges)]
-    cuts = df.agg(F.percentile_approx(first, probs, 10000).alias("q")).first()["q"] or []
-    cuts = sorted(set(cuts))
+    total = df.count()
+    fraction = min(1.0, ranges * SAMPLE_PER_RANGE / max(total, 1))
+    sample = sorted(r[0] for r in df.select(first).where(F.col(first).isNotNull())
+                    .sample(False, fraction, seed=17).collect())
+    cuts = sorted({sample[i * len(sample) // ranges] for i in range(1, ranges)}) if sample else []
     if cuts:
         bucket = F.size(F.filter(F.array(*[F.lit(c) for c in cuts]), lambda c: c <= F.col(first)))
     else:

@@ -11,7 +11,7 @@ distinct row (see :func:`distinct_payment_rows`).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import parse_order_date
@@ -24,12 +24,12 @@ SALES_NAMES = ["customer_name", "city", "product_name", "category", "brand", "st
 def distinct_sales_lines(sales_text: DataFrame) -> DataFrame:
     """One row per distinct line of the sales feed, order date parsed.
 
-    Lines that agree on (src_file, src_line) are exact copies of one delivered
-    line, so those two columns identify a line. ``order_text`` keeps the text
-    as delivered; ``order_date`` is the date it names, or null.
+    Exact repeats count once. (src_file, src_line) identifies a distinct
+    line. ``order_text`` keeps the text as delivered; ``order_date`` is the
+    date it names, or null.
     """
     return (
-        sales_text.dropDuplicates(["src_file", "src_line"])
+        sales_text.distinct()
         .withColumn("order_text", F.col("order_date"))
         .withColumn("order_date", parse_order_date(F.col("order_text")))
     )
@@ -83,17 +83,16 @@ def sales_key_check(lines: DataFrame) -> DataFrame:
     return id_counts(lines, "transaction_id").withColumnRenamed("n", "lines")
 
 
-def _with_id_status(df: DataFrame, id_col: str) -> DataFrame:
+def _with_id_status(df: DataFrame, id_col: str, row_key: list[str]) -> DataFrame:
     """Add ``id_problem``: 'null', 'duplicate' or null.
 
-    Null ids are annotated without a join, so they never meet in one join
-    partition; repeated ids are found by count and joined back.
+    Rows are counted per id with a window. Null ids are spread over the
+    window partitions by a hash of ``row_key`` instead of meeting in one.
     """
-    dups = (df.where(F.col(id_col).isNotNull()).groupBy(id_col).count()
-            .where(F.col("count") > 1).select(id_col, F.lit("duplicate").alias("id_problem")))
-    with_id = df.where(F.col(id_col).isNotNull()).join(dups, id_col, "left")
-    without_id = df.where(F.col(id_col).isNull()).withColumn("id_problem", F.lit("null"))
-    return with_id.unionByName(without_id)
+    spread = F.when(F.col(id_col).isNull(), F.xxhash64(*[F.col(c) for c in row_key])).otherwise(F.lit(0))
+    n = F.count(F.lit(1)).over(Window.partitionBy(F.col(id_col), spread))
+    return df.withColumn("id_problem", F.when(F.col(id_col).isNull(), F.lit("null"))
+                         .when(n > 1, F.lit("duplicate")))
 
 
 def annotate_sales_lines(lines: DataFrame) -> DataFrame:
@@ -103,7 +102,8 @@ def annotate_sales_lines(lines: DataFrame) -> DataFrame:
     unique, non-null id. Every other check and the star schema read this.
     """
     return (
-        _with_id_status(lines.withColumn("problems", sales_problems(lines)), "transaction_id")
+        _with_id_status(lines.withColumn("problems", sales_problems(lines)), "transaction_id",
+                        ["src_file", "src_line"])
         .withColumn("valid", F.size("problems") == 0)
         .withColumn("loadable", F.col("valid") & F.col("id_problem").isNull())
     )
@@ -159,7 +159,7 @@ def payments_key_check(rows: DataFrame) -> DataFrame:
 def annotate_payment_rows(rows: DataFrame) -> DataFrame:
     """Distinct payment rows with ``problems``, ``id_problem`` and ``loadable``."""
     return (
-        _with_id_status(rows.withColumn("problems", payment_problems()), "transaction_id")
+        _with_id_status(rows.withColumn("problems", payment_problems()), "transaction_id", rows.columns)
         .withColumn("loadable", (F.size("problems") == 0) & F.col("id_problem").isNull())
     )
 

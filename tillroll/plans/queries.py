@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.hashing import unit_hash
 from tillroll.functions.money import gross_revenue, net_revenue
-from tillroll.operators import kpis, quality, warehouse
+from tillroll.operators import kpis, quality, recommend, warehouse
 from tillroll.plans import live_jobs
 from tillroll.plans.warehouse_jobs import SalesWarehouse, build_warehouse, warehouse_store
 from tillroll.session import dataset_folder, new_run_id
@@ -184,3 +184,32 @@ def append_payments_with_ids(spark: SparkSession, data_dir: str) -> DataFrame:
                        "is_fraud")
 
 
+
+
+# ------------------------------------------------------------ recommendations
+
+def basket_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recommend.basket_matrix(SalesWarehouse(spark, data_dir).fact_sales)
+
+
+def product_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    basket = recommend.basket_matrix(SalesWarehouse(spark, data_dir).fact_sales)
+    return recommend.product_correlation(basket)
+
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    basket = recommend.basket_matrix(SalesWarehouse(spark, data_dir).fact_sales)
+    results = TableStore(spark, dataset_folder(spark, data_dir, "results"))
+    results.commit(replace={"product_recommendations": recommend.product_recommendations(basket)})
+    return results.read("product_recommendations")
+
+
+def similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = SalesWarehouse(spark, data_dir).sales_lines.where(
+        F.col("customer_id").isNotNull() & F.col("product_id").isNotNull() & F.col("quantity").isNotNull())
+    return recommend.similar_products(recommend.basket_matrix(lines))
+
+
+def approx_product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    basket = recommend.basket_matrix(SalesWarehouse(spark, data_dir).fact_sales)
+    return recommend.approx_product_recommendations(basket)

@@ -258,3 +258,56 @@ SELECT product_id, product_name, category, brand, list_price FROM (
     AND product_id NOT IN (SELECT product_id FROM dimp))
 WHERE rn = 1
 """
+
+# Product moments over a basket (customer_id, product_id, x); `defined` has variance.
+def _moments_cte(basket_sql: str) -> str:
+    return f"""
+basket AS ({basket_sql}),
+nn AS (SELECT CAST(count(DISTINCT customer_id) AS DOUBLE) AS n FROM basket),
+m AS (SELECT product_id, sum(x) AS s1, sum(x * x) AS s2, count(*) AS cells, min(x) AS lo, max(x) AS hi
+      FROM basket GROUP BY product_id),
+md AS (SELECT m.*, sqrt(greatest(s2 - s1 * s1 / n, 0)) AS sd, n FROM m, nn
+       WHERE NOT ((cells = n AND lo = hi) OR (lo = 0 AND hi = 0))),
+co AS (SELECT a.product_id AS p, b.product_id AS q, sum(a.x * b.x) AS sxy
+       FROM basket a JOIN basket b USING (customer_id) WHERE a.product_id <> b.product_id GROUP BY ALL)
+"""
+
+
+_FACT_BASKET = ("SELECT customer_id, product_id, avg(quantity) AS x FROM fact_sales "
+                "WHERE quantity IS NOT NULL GROUP BY customer_id, product_id")
+
+PRODUCT_CORRELATION_SQL = f"""WITH {SALES_LINES_CTE}, {_moments_cte(_FACT_BASKET)}
+SELECT p AS product_id, q AS other_id, (sxy - x.s1 * y.s1 / x.n) / (x.sd * y.sd) AS score
+FROM co JOIN md x ON x.product_id = p JOIN md y ON y.product_id = q
+WHERE x.sd > 0 AND y.sd > 0
+"""
+
+PRODUCT_RECOMMENDATIONS_SQL = f"""WITH {SALES_LINES_CTE}, {_moments_cte(_FACT_BASKET)},
+scored AS (
+  SELECT x.product_id, y.product_id AS recommended_product,
+         (coalesce(co.sxy, 0) - x.s1 * y.s1 / x.n) / (x.sd * y.sd) AS score
+  FROM md x JOIN md y ON x.product_id <> y.product_id
+  LEFT JOIN co ON co.p = x.product_id AND co.q = y.product_id
+  WHERE x.sd > 0 AND y.sd > 0),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY round(score, 9) DESC, recommended_product) AS rank
+  FROM scored)
+SELECT product_id, recommended_product, score, CAST(rank AS INTEGER) AS rank FROM ranked WHERE rank <= 5
+"""
+
+_LINE_BASKET = ("SELECT customer_id, product_id, avg(quantity) AS x FROM (SELECT DISTINCT * FROM sales_feed) "
+                "WHERE customer_id IS NOT NULL AND product_id IS NOT NULL AND quantity IS NOT NULL "
+                "GROUP BY customer_id, product_id")
+
+SIMILAR_PRODUCTS_SQL = f"""WITH {_moments_cte(_LINE_BASKET)},
+target AS (SELECT min(product_id) AS t FROM basket),
+scored AS (
+  SELECT y.product_id,
+         CASE WHEN y.product_id = x.product_id THEN 1.0
+              ELSE (coalesce(co.sxy, 0) - x.s1 * y.s1 / x.n) / (x.sd * y.sd) END AS score
+  FROM md x JOIN md y ON true
+  LEFT JOIN co ON co.p = x.product_id AND co.q = y.product_id
+  WHERE x.product_id = (SELECT t FROM target) AND x.sd > 0 AND y.sd > 0)
+SELECT CAST(row_number() OVER (ORDER BY round(score, 9) DESC, product_id) AS INTEGER) AS rank, product_id, score
+FROM scored ORDER BY rank LIMIT 5
+"""
