@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.hashing import unit_hash
 from tillroll.functions.money import gross_revenue, net_revenue
-from tillroll.operators import kpis, quality, recommend, warehouse
+from tillroll.operators import kpis, models, quality, recommend, warehouse
+from tillroll.operators import silhouette as sil
 from tillroll.plans import live_jobs
+from tillroll.plans.model_jobs import KMEANS_MODEL, LOOKUP_MODEL, ModelStore, fraud_training_values
+from tillroll.plans.publish import model_roundtrip_check
 from tillroll.plans.warehouse_jobs import SalesWarehouse, build_warehouse, warehouse_store
 from tillroll.session import dataset_folder, new_run_id
 from tillroll.sources import feeds
-from tillroll.sources.store import TableStore
+from tillroll.sources.store import TableStore, write_json_lines
 
 
 def _publish(spark: SparkSession, data_dir: str, name: str, df: DataFrame) -> DataFrame:
@@ -213,3 +216,149 @@ def similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     basket = recommend.basket_matrix(SalesWarehouse(spark, data_dir).fact_sales)
     return recommend.approx_product_recommendations(basket)
+
+
+# ------------------------------------------------------------ models
+
+def _results(spark: SparkSession, data_dir: str) -> TableStore:
+    return TableStore(spark, dataset_folder(spark, data_dir, "results"))
+
+
+def revenue_predictions(spark: SparkSession, data_dir: str, model=None) -> DataFrame:
+    rows = models.revenue_training_rows(SalesWarehouse(spark, data_dir).fact_sales)
+    model = model or ModelStore(spark, data_dir).sales_model()
+    return models.predict_revenue(model, rows).select("sale_id", "predicted_revenue")
+
+
+def revenue_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    results = _results(spark, data_dir)
+    results.commit(replace={"predictions_sales": revenue_predictions(spark, data_dir)})
+    return results.read("predictions_sales")
+
+
+def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    facts = SalesWarehouse(spark, data_dir).fact_sales.select("sale_id", "revenue")
+    scored = revenue_predictions(spark, data_dir).join(facts, "sale_id")
+    return models.regression_metrics(scored, "revenue", "predicted_revenue")
+
+
+def revenue_model_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = (models.revenue_training_rows(SalesWarehouse(spark, data_dir).fact_sales)
+            .withColumn("split", split_column(F.col("sale_id"))))
+    model = models.fit_revenue_model(rows.where(F.col("split") == "train"))
+    scored = models.predict_revenue(model, rows)
+    err = F.col("label") - F.col("predicted_revenue")
+    return scored.groupBy("split").agg(F.count(F.lit(1)).alias("rows"),
+                                       F.sqrt(F.avg(err * err)).alias("rmse"),
+                                       F.avg(F.abs(err)).alias("mae"))
+
+
+def predict_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = ModelStore(spark, data_dir)
+    store.sales_model()
+    model = store.load_sales_model()
+    requests = (feeds.score_requests(spark, data_dir).distinct()
+                .where((F.col("endpoint") == "predict_sales") & F.col("quantity").isNotNull()
+                       & F.col("discount").isNotNull()))
+    return models.predict_revenue(model, requests).select("request_id", "quantity", "discount",
+                                                          "predicted_revenue")
+
+
+def _segments(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    store = ModelStore(spark, data_dir)
+    seg = store.segmenter(name)
+    pts = store.segment_points(name)
+    return pts.withColumn("segment", seg.segment(F.col("x"), F.col("y")))
+
+
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    seg = _segments(spark, data_dir, KMEANS_MODEL).select(
+        "customer_id", F.col("x").alias("total_revenue"), F.col("y").alias("total_quantity"), "segment")
+    results = _results(spark, data_dir)
+    results.commit(replace={"customer_segments": seg})
+    return results.read("customer_segments")
+
+
+def customer_segments_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    pts = kpis.customer_price_quantity(SalesWarehouse(spark, data_dir).sales_lines).select(
+        "customer_id", F.col("sum_price").cast("double").alias("sum_price"), "total_quantity")
+    seg = models.Segmenter.fit(pts.select(F.col("sum_price").alias("x"), F.col("total_quantity").alias("y")),
+                               "x", "y")
+    return pts.withColumn("segment", seg.segment(F.col("sum_price"), F.col("total_quantity")))
+
+
+def segment_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _segments(spark, data_dir, LOOKUP_MODEL).select(
+        "customer_id", F.col("x").alias("feature_1"), F.col("y").alias("feature_2"), "segment")
+
+
+def _silhouette_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _segments(spark, data_dir, KMEANS_MODEL).select(
+        F.col("customer_id").alias("id"), "x", "y", F.col("segment").alias("label"))
+
+
+def silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sil.silhouette(_silhouette_points(spark, data_dir)).select("silhouette_score")
+
+
+def silhouette_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sil.sampled_silhouette(_silhouette_points(spark, data_dir))
+
+
+def export_segments_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = segment_lookup(spark, data_dir)
+    out = rows.select("customer_id", F.to_json(F.struct("customer_id", "feature_1", "feature_2", "segment"))
+                      .alias("json"))
+    path = f"{dataset_folder(spark, data_dir, 'exports')}/customer_segments_json"
+    write_json_lines(out, "json", path)
+    return out
+
+
+def _fraud_flags(spark: SparkSession, data_dir: str, exact: bool = True) -> DataFrame:
+    store = ModelStore(spark, data_dir)
+    forest = store.fraud_model()
+    values = fraud_training_values(spark, data_dir)
+    if not exact:
+        scored = values.select(forest.score_column(F.col("x")).alias("score"))
+        forest.threshold = float(scored.agg(F.percentile_approx("score", 0.95, 10000)).first()[0])
+    return values.select("transaction_id", forest.flag_column(F.col("x")).alias("fraud_prediction"))
+
+
+def fraud_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    results = _results(spark, data_dir)
+    results.commit(replace={"fraud_predictions": _fraud_flags(spark, data_dir)})
+    return results.read("fraud_predictions")
+
+
+def fraud_predictions_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _fraud_flags(spark, data_dir, exact=False)
+
+
+def detect_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = ModelStore(spark, data_dir)
+    store.fraud_model()
+    forest = store.load_fraud_model()
+    requests = (feeds.score_requests(spark, data_dir).distinct()
+                .where((F.col("endpoint") == "detect_fraud") & F.col("amount").isNotNull()))
+    return requests.select("request_id", "amount", forest.flag_column(F.col("amount")).alias("fraud"))
+
+
+def flagged_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    facts = SalesWarehouse(spark, data_dir).fact_transactions
+    flags = _fraud_flags(spark, data_dir).where(F.col("fraud_prediction") == 1).select("transaction_id")
+    return facts.join(flags, "transaction_id", "left_semi")
+
+
+def anomaly_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _fraud_flags(spark, data_dir).agg(F.count(F.lit(1)).alias("scored"),
+                                             F.count_if(F.col("fraud_prediction") == 1).alias("flagged"))
+
+
+def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    facts = SalesWarehouse(spark, data_dir).fact_transactions.where(F.col("is_fraud").isNotNull())
+    labelled = facts.join(_fraud_flags(spark, data_dir), "transaction_id")
+    return models.classification_report(labelled, "is_fraud", "fraud_prediction")
+
+
+def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model_roundtrip_check(spark, data_dir)
