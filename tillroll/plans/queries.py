@@ -19,6 +19,7 @@ from tillroll.operators import silhouette as sil
 from tillroll.plans import live_jobs
 from tillroll.plans.model_jobs import KMEANS_MODEL, LOOKUP_MODEL, ModelStore, fraud_training_values
 from tillroll.plans.publish import model_roundtrip_check
+from tillroll.plans.publish import train_and_publish as publish_results
 from tillroll.plans.warehouse_jobs import SalesWarehouse, build_warehouse, warehouse_store
 from tillroll.session import dataset_folder, new_run_id
 from tillroll.sources import feeds
@@ -362,3 +363,7 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_roundtrip_check(spark, data_dir)
+
+
+def train_and_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return publish_results(spark, data_dir)
