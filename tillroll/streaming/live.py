@@ -64,8 +64,10 @@ class KeyedTotals:
         if before is not None:
             prev = latest_per_key(before, self.keys).join(delta.select(*self.keys), self.keys, "left_semi")
             p = prev.select(*self.keys, *[F.col(c).alias(f"p_{c}") for c in self.sums])
+            types = {f.name: f.dataType for f in delta.schema.fields}
             delta = (delta.join(p, self.keys, "left")
-                     .select(*self.keys, *[add_nullable(F.col(c), F.col(f"p_{c}")).alias(c) for c in self.sums]))
+                     .select(*self.keys, *[add_nullable(F.col(c), F.col(f"p_{c}")).cast(types[c]).alias(c)
+                                           for c in self.sums]))
         _write_epoch(delta, self.path, epoch)
 
     def current(self, spark: SparkSession) -> DataFrame | None:
@@ -77,9 +79,10 @@ def combine(base: DataFrame, live: DataFrame | None, keys: list[str], cols: list
     """Historic totals plus live totals per key."""
     if live is None:
         return base
+    types = {f.name: f.dataType for f in base.schema.fields}
     l2 = live.select(*keys, *[F.col(c).alias(f"l_{c}") for c in cols])
     return (base.join(l2, keys, "full")
-            .select(*keys, *[add_nullable(F.col(c), F.col(f"l_{c}")).alias(c) for c in cols]))
+            .select(*keys, *[add_nullable(F.col(c), F.col(f"l_{c}")).cast(types[c]).alias(c) for c in cols]))
 
 
 class LiveSalesIngest:
