@@ -20,14 +20,15 @@ from tillroll.plans import live_jobs
 from tillroll.plans.model_jobs import KMEANS_MODEL, LOOKUP_MODEL, ModelStore, fraud_training_values
 from tillroll.plans.publish import model_roundtrip_check
 from tillroll.plans.publish import train_and_publish as publish_results
-from tillroll.plans.warehouse_jobs import SalesWarehouse, build_warehouse, warehouse_store
+from tillroll.plans.warehouse_jobs import SalesWarehouse, build_warehouse, ensure_warehouse
 from tillroll.session import dataset_folder, new_run_id
 from tillroll.sources import feeds
 from tillroll.sources.store import TableStore, write_json_lines
 
 
 def _publish(spark: SparkSession, data_dir: str, name: str, df: DataFrame) -> DataFrame:
-    store = warehouse_store(spark, data_dir)
+    """Write one table to the published-tables store and return what was written."""
+    store = TableStore(spark, dataset_folder(spark, data_dir, "published"))
     store.commit(replace={name: df})
     return store.read(name)
 
@@ -168,9 +169,9 @@ def live_batch_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fresh_loaded_store(spark: SparkSession, data_dir: str) -> tuple[TableStore, SalesWarehouse]:
-    store = TableStore(spark, f"{dataset_folder(spark, data_dir, 'live-load')}/{new_run_id()}")
-    build_warehouse(spark, data_dir, store)
-    return store, SalesWarehouse(spark, data_dir)
+    """A private fork of the loaded warehouse, so appends never change the shared one."""
+    root = f"{dataset_folder(spark, data_dir, 'live-load')}/{new_run_id()}"
+    return ensure_warehouse(spark, data_dir).fork(root), SalesWarehouse(spark, data_dir)
 
 
 def append_sales_with_ids(spark: SparkSession, data_dir: str) -> DataFrame:

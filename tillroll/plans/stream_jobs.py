@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import kpis
 from tillroll.plans import live_jobs
 from tillroll.plans.model_jobs import LOOKUP_MODEL, ModelStore
-from tillroll.plans.warehouse_jobs import build_warehouse
+from tillroll.plans.warehouse_jobs import ensure_warehouse
 from tillroll.session import dataset_folder, new_run_id
 from tillroll.sources import schemas
 from tillroll.sources.feeds import table_path
@@ -27,9 +27,8 @@ def _run_folder(spark: SparkSession, data_dir: str, name: str) -> str:
 
 
 def _loaded_store(spark: SparkSession, data_dir: str, root: str) -> TableStore:
-    store = TableStore(spark, f"{root}/warehouse")
-    build_warehouse(spark, data_dir, store)
-    return store
+    """A fork of the loaded warehouse under ``root``; the streams only read it."""
+    return ensure_warehouse(spark, data_dir).fork(f"{root}/warehouse")
 
 
 def ingest_sales(spark: SparkSession, data_dir: str, root: str,

@@ -139,3 +139,19 @@ def build_warehouse(spark: SparkSession, data_dir: str, store: TableStore | None
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
+
+
+ALL_LOADED_TABLES = WAREHOUSE_TABLES + ["sales_quarantine", "payments_quarantine"]
+
+
+def ensure_warehouse(spark: SparkSession, data_dir: str) -> TableStore:
+    """The shared warehouse of ``data_dir``, loaded once and then reused.
+
+    Jobs that only read the warehouse use it directly; jobs that change it
+    work on a fork (see :meth:`TableStore.fork`).
+    """
+    store = warehouse_store(spark, data_dir)
+    present = store.tables()
+    if not all(t in present for t in ALL_LOADED_TABLES):
+        build_warehouse(spark, data_dir, store)
+    return store

@@ -66,6 +66,18 @@ class TableStore:
             raise FileNotFoundError(f"table {name!r} has not been committed under {self.root}")
         return self.spark.read.parquet(*paths)
 
+    def fork(self, root: str) -> "TableStore":
+        """A new store at ``root`` whose current tables are this store's.
+
+        Only the log is copied; later commits to the fork leave this store
+        unchanged, so a job can append to a private branch of a shared warehouse.
+        """
+        entries = self._log()
+        fork = TableStore(self.spark, root)
+        if entries:
+            self.spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(fork.log_path)
+        return fork
+
     def commit(self, replace: dict[str, DataFrame] | None = None,
                append: dict[str, DataFrame] | None = None,
                run_id: str | None = None) -> dict[str, int]:
