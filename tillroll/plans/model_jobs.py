@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import isolation, kpis
 from tillroll.operators.models import Segmenter, fit_revenue_model, revenue_training_rows
-from tillroll.plans.warehouse_jobs import SalesWarehouse
+from tillroll.plans.warehouse_jobs import loaded_warehouse
 from tillroll.session import dataset_folder
 
 SALES_MODEL = "sales_model"
@@ -60,7 +60,7 @@ class ModelStore:
     def sales_model(self) -> RandomForestRegressionModel:
         """The saved revenue forest, fitted and saved first if needed."""
         if not self._exists(SALES_MODEL):
-            wh = SalesWarehouse(self.spark, self.data_dir)
+            wh = loaded_warehouse(self.spark, self.data_dir)
             self.save_sales_model(fit_revenue_model(revenue_training_rows(wh.fact_sales)))
         return self.load_sales_model()
 
@@ -80,7 +80,7 @@ class ModelStore:
 
     def segment_points(self, name: str) -> DataFrame:
         """Training points (customer_id, x, y) of a segmentation model."""
-        facts = SalesWarehouse(self.spark, self.data_dir).fact_sales
+        facts = loaded_warehouse(self.spark, self.data_dir).fact_sales
         if name == KMEANS_MODEL:
             f = kpis.customer_revenue_quantity(facts)
             return f.select("customer_id", F.col("total_revenue").cast("double").alias("x"),
@@ -106,6 +106,6 @@ class ModelStore:
 
 def fraud_training_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """(transaction_id, x): payment facts with an amount."""
-    facts = SalesWarehouse(spark, data_dir).fact_transactions
+    facts = loaded_warehouse(spark, data_dir).fact_transactions
     return facts.where(F.col("amount").isNotNull()).select(
         "transaction_id", F.col("amount").cast("double").alias("x"))

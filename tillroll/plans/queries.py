@@ -20,7 +20,7 @@ from tillroll.plans import live_jobs
 from tillroll.plans.model_jobs import KMEANS_MODEL, LOOKUP_MODEL, ModelStore, fraud_training_values
 from tillroll.plans.publish import model_roundtrip_check
 from tillroll.plans.publish import train_and_publish as publish_results
-from tillroll.plans.warehouse_jobs import SalesWarehouse, build_warehouse, ensure_warehouse
+from tillroll.plans.warehouse_jobs import SalesWarehouse, build_warehouse, ensure_warehouse, loaded_warehouse
 from tillroll.session import dataset_folder, new_run_id
 from tillroll.sources import feeds
 from tillroll.sources.store import TableStore, write_json_lines
@@ -103,30 +103,30 @@ def line_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def next_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SalesWarehouse(spark, data_dir).next_ids
+    return loaded_warehouse(spark, data_dir).next_ids
 
 
 # ------------------------------------------------------------ dashboard figures
 
 def revenue_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    wh = SalesWarehouse(spark, data_dir)
+    wh = loaded_warehouse(spark, data_dir)
     return kpis.revenue_over_time(wh.fact_sales, wh.dim_date)
 
 
 def fraud_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis.fraud_over_time(SalesWarehouse(spark, data_dir).fact_transactions)
+    return kpis.fraud_over_time(loaded_warehouse(spark, data_dir).fact_transactions)
 
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis.top_products(SalesWarehouse(spark, data_dir).fact_sales)
+    return kpis.top_products(loaded_warehouse(spark, data_dir).fact_sales)
 
 
 def customer_spend_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis.customer_spend_frequency(SalesWarehouse(spark, data_dir).fact_sales)
+    return kpis.customer_spend_frequency(loaded_warehouse(spark, data_dir).fact_sales)
 
 
 def customer_revenue_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis.customer_revenue_quantity(SalesWarehouse(spark, data_dir).fact_sales)
+    return kpis.customer_revenue_quantity(loaded_warehouse(spark, data_dir).fact_sales)
 
 
 def customer_price_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,28 +144,28 @@ def split_column(sale_id: F.Column) -> F.Column:
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    facts = SalesWarehouse(spark, data_dir).fact_sales
+    facts = loaded_warehouse(spark, data_dir).fact_sales
     return facts.select("sale_id", split_column(F.col("sale_id")).alias("split"))
 
 
 # ------------------------------------------------------------ live batches
 
 def extend_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _publish(spark, data_dir, "dim_date", SalesWarehouse(spark, data_dir).extended_dim_date)
+    return _publish(spark, data_dir, "dim_date", loaded_warehouse(spark, data_dir).extended_dim_date)
 
 
 def seed_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    wh = SalesWarehouse(spark, data_dir)
+    wh = loaded_warehouse(spark, data_dir)
     seeded = warehouse.seed_dim_product(wh.dim_product, feeds.product_catalog(spark, data_dir))
     return _publish(spark, data_dir, "dim_product", seeded)
 
 
 def live_sales_foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SalesWarehouse(spark, data_dir).live_fk_report
+    return loaded_warehouse(spark, data_dir).live_fk_report
 
 
 def live_batch_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SalesWarehouse(spark, data_dir).live_batches
+    return loaded_warehouse(spark, data_dir).live_batches
 
 
 def _fresh_loaded_store(spark: SparkSession, data_dir: str) -> tuple[TableStore, SalesWarehouse]:
@@ -194,16 +194,16 @@ def append_payments_with_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------ recommendations
 
 def basket_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return recommend.basket_matrix(SalesWarehouse(spark, data_dir).fact_sales)
+    return recommend.basket_matrix(loaded_warehouse(spark, data_dir).fact_sales)
 
 
 def product_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    basket = recommend.basket_matrix(SalesWarehouse(spark, data_dir).fact_sales)
+    basket = recommend.basket_matrix(loaded_warehouse(spark, data_dir).fact_sales)
     return recommend.product_correlation(basket)
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    basket = recommend.basket_matrix(SalesWarehouse(spark, data_dir).fact_sales)
+    basket = recommend.basket_matrix(loaded_warehouse(spark, data_dir).fact_sales)
     results = TableStore(spark, dataset_folder(spark, data_dir, "results"))
     results.commit(replace={"product_recommendations": recommend.product_recommendations(basket)})
     return results.read("product_recommendations")
@@ -216,7 +216,7 @@ def similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    basket = recommend.basket_matrix(SalesWarehouse(spark, data_dir).fact_sales)
+    basket = recommend.basket_matrix(loaded_warehouse(spark, data_dir).fact_sales)
     return recommend.approx_product_recommendations(basket)
 
 
@@ -227,7 +227,7 @@ def _results(spark: SparkSession, data_dir: str) -> TableStore:
 
 
 def revenue_predictions(spark: SparkSession, data_dir: str, model=None) -> DataFrame:
-    rows = models.revenue_training_rows(SalesWarehouse(spark, data_dir).fact_sales)
+    rows = models.revenue_training_rows(loaded_warehouse(spark, data_dir).fact_sales)
     model = model or ModelStore(spark, data_dir).sales_model()
     return models.predict_revenue(model, rows).select("sale_id", "predicted_revenue")
 
@@ -239,13 +239,13 @@ def revenue_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    facts = SalesWarehouse(spark, data_dir).fact_sales.select("sale_id", "revenue")
+    facts = loaded_warehouse(spark, data_dir).fact_sales.select("sale_id", "revenue")
     scored = revenue_predictions(spark, data_dir).join(facts, "sale_id")
     return models.regression_metrics(scored, "revenue", "predicted_revenue")
 
 
 def revenue_model_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = (models.revenue_training_rows(SalesWarehouse(spark, data_dir).fact_sales)
+    rows = (models.revenue_training_rows(loaded_warehouse(spark, data_dir).fact_sales)
             .withColumn("split", split_column(F.col("sale_id"))))
     model = models.fit_revenue_model(rows.where(F.col("split") == "train"))
     scored = models.predict_revenue(model, rows)
@@ -346,7 +346,7 @@ def detect_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flagged_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    facts = SalesWarehouse(spark, data_dir).fact_transactions
+    facts = loaded_warehouse(spark, data_dir).fact_transactions
     flags = _fraud_flags(spark, data_dir).where(F.col("fraud_prediction") == 1).select("transaction_id")
     return facts.join(flags, "transaction_id", "left_semi")
 
@@ -357,7 +357,7 @@ def anomaly_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    facts = SalesWarehouse(spark, data_dir).fact_transactions.where(F.col("is_fraud").isNotNull())
+    facts = loaded_warehouse(spark, data_dir).fact_transactions.where(F.col("is_fraud").isNotNull())
     labelled = facts.join(_fraud_flags(spark, data_dir), "transaction_id")
     return models.classification_report(labelled, "is_fraud", "fraud_prediction")
 

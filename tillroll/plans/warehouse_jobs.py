@@ -23,11 +23,19 @@ WAREHOUSE_TABLES = ["dim_customer", "dim_product", "dim_store", "dim_date", "fac
 
 
 class SalesWarehouse:
-    """Lazy star schema over the feeds of one data folder."""
+    """Lazy star schema over the feeds of one data folder.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    With ``loaded``, the dimensions and facts are read from that committed
+    warehouse instead of being derived from the feeds again.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, loaded: TableStore | None = None):
         self.spark = spark
         self.data_dir = data_dir
+        self.loaded = loaded
+
+    def _table(self, name: str, build):
+        return self.loaded.read(name) if self.loaded is not None else build()
 
     # sales side
     @cached_property
@@ -40,23 +48,23 @@ class SalesWarehouse:
 
     @cached_property
     def dim_customer(self) -> DataFrame:
-        return warehouse.dim_customer(self.annotated_sales)
+        return self._table("dim_customer", lambda: warehouse.dim_customer(self.annotated_sales))
 
     @cached_property
     def dim_product(self) -> DataFrame:
-        return warehouse.dim_product(self.annotated_sales)
+        return self._table("dim_product", lambda: warehouse.dim_product(self.annotated_sales))
 
     @cached_property
     def dim_store(self) -> DataFrame:
-        return warehouse.dim_store(self.annotated_sales)
+        return self._table("dim_store", lambda: warehouse.dim_store(self.annotated_sales))
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        return warehouse.dim_date(self.annotated_sales)
+        return self._table("dim_date", lambda: warehouse.dim_date(self.annotated_sales))
 
     @cached_property
     def fact_sales(self) -> DataFrame:
-        return warehouse.fact_sales(self.annotated_sales, self.dim_date)
+        return self._table("fact_sales", lambda: warehouse.fact_sales(self.annotated_sales, self.dim_date))
 
     @cached_property
     def sales_quarantine(self) -> DataFrame:
@@ -73,7 +81,7 @@ class SalesWarehouse:
 
     @cached_property
     def fact_transactions(self) -> DataFrame:
-        return warehouse.fact_transactions(self.annotated_payments)
+        return self._table("fact_transactions", lambda: warehouse.fact_transactions(self.annotated_payments))
 
     @cached_property
     def payments_quarantine(self) -> DataFrame:
@@ -155,3 +163,8 @@ def ensure_warehouse(spark: SparkSession, data_dir: str) -> TableStore:
     if not all(t in present for t in ALL_LOADED_TABLES):
         build_warehouse(spark, data_dir, store)
     return store
+
+
+def loaded_warehouse(spark: SparkSession, data_dir: str) -> SalesWarehouse:
+    """The star schema of ``data_dir`` read from its loaded warehouse."""
+    return SalesWarehouse(spark, data_dir, ensure_warehouse(spark, data_dir))

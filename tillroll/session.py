@@ -55,13 +55,31 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
+def _code_version() -> str:
+    """Hash of this package's source, so results of other code are never reused."""
+    digest = hashlib.sha1()
+    package = os.path.dirname(os.path.abspath(__file__))
+    for folder, _, files in sorted(os.walk(package)):
+        for name in sorted(files):
+            if name.endswith(".py"):
+                with open(os.path.join(folder, name), "rb") as fh:
+                    digest.update(fh.read())
+    return digest.hexdigest()[:12]
+
+
+CODE_VERSION = _code_version()
+
+
 def dataset_folder(spark: SparkSession, data_dir: str, purpose: str) -> str:
     """Folder for everything derived from the tables in ``data_dir``.
 
-    Results derived from one input location share a folder, so a model fitted
-    by one job can be loaded by the next one in the same workspace.
+    Results derived from one input location by this version of the code share
+    a folder, so a warehouse loaded or a model fitted by one job is reused by
+    the next one in the same workspace. Input folders are landing data that
+    is never rewritten in place; new data arrives in new folders or as live
+    batches.
     """
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    tag = hashlib.sha1(f"{os.path.abspath(data_dir)}|{CODE_VERSION}".encode()).hexdigest()[:12]
     return f"{workspace(spark)}/{purpose}/{tag}"
 
 
