@@ -258,3 +258,13 @@ def test_regression_metrics(spark):
     assert r.rows == 2 and r.rmse == pytest.approx(math.sqrt(2.5)) and r.mae == pytest.approx(1.5)
 
 
+
+
+def test_number_rows_splits_one_huge_batch(spark):
+    hot = spark.range(0, 4000).select(F.lit(7).cast("long").alias("batch_id"), F.col("id").cast("int").alias("seq"))
+    rest = spark.range(0, 300).select((F.col("id") + 10).alias("batch_id"), F.lit(1).alias("seq"))
+    df = hot.unionByName(rest)
+    got = number_rows(df, ["batch_id", "seq"], 1, "rid", ranges=16)
+    assert got.rdd.getNumPartitions() >= 1
+    pdf = got.toPandas().sort_values(["batch_id", "seq"]).reset_index(drop=True)
+    assert list(pdf["rid"]) == list(range(1, 4301))

@@ -62,7 +62,8 @@ class KeyedTotals:
         delta = rows.groupBy(*self.keys).agg(*[expr.alias(name) for name, expr in self.sums.items()])
         before = read_epochs(spark, self.path, epoch)
         if before is not None:
-            prev = latest_per_key(before, self.keys).join(delta.select(*self.keys), self.keys, "left_semi")
+            touched = before.join(delta.select(*self.keys), self.keys, "left_semi")
+            prev = latest_per_key(touched, self.keys)
             p = prev.select(*self.keys, *[F.col(c).alias(f"p_{c}") for c in self.sums])
             types = {f.name: f.dataType for f in delta.schema.fields}
             delta = (delta.join(p, self.keys, "left")
@@ -116,11 +117,12 @@ class LiveSalesIngest:
         return base if ext is None else base.unionByName(ext.drop("epoch"))
 
     def next_sale_id(self, epoch: int) -> int:
+        """One above the largest committed sale id, from one summary row per epoch."""
         spark = self.store.spark
         top = self.store.read("fact_sales").agg(F.max("sale_id")).first()[0]
-        done = read_epochs(spark, self.path("facts"), epoch)
+        done = read_epochs(spark, self.path("summary"), epoch)
         if done is not None:
-            live_top = done.agg(F.max("sale_id")).first()[0]
+            live_top = done.agg(F.max("max_sale_id")).first()[0]
             top = live_top if top is None else (top if live_top is None else max(top, live_top))
         return warehouse.FIRST_SALE_ID if top is None else int(top) + 1
 
@@ -161,6 +163,7 @@ class LiveSalesIngest:
                 "store_id", "quantity", "revenue", "discount")
             _write_epoch(facts, self.path("facts"), epoch)
             written = read_epochs(spark, self.path("facts")).where(F.col("epoch") == epoch)
+            _write_epoch(written.agg(F.max("sale_id").alias("max_sale_id")), self.path("summary"), epoch)
             for view in self.views.values():
                 view.update(written, epoch)
             decisions.unpersist()
@@ -184,9 +187,9 @@ class LivePaymentsIngest:
 
     def next_transaction_id(self, epoch: int) -> int:
         top = self.store.read("fact_transactions").agg(F.max("transaction_id")).first()[0]
-        done = read_epochs(self.store.spark, f"{self.root}/facts", epoch)
+        done = read_epochs(self.store.spark, f"{self.root}/summary", epoch)
         if done is not None:
-            live_top = done.agg(F.max("transaction_id")).first()[0]
+            live_top = done.agg(F.max("max_transaction_id")).first()[0]
             top = live_top if top is None else (top if live_top is None else max(top, live_top))
         return warehouse.FIRST_TRANSACTION_ID if top is None else int(top) + 1
 
@@ -199,6 +202,8 @@ class LivePaymentsIngest:
                                 "payment_method", "transaction_time", "is_fraud")
         _write_epoch(facts, f"{self.root}/facts", epoch)
         written = read_epochs(spark, f"{self.root}/facts").where(F.col("epoch") == epoch)
+        _write_epoch(written.agg(F.max("transaction_id").alias("max_transaction_id")),
+                     f"{self.root}/summary", epoch)
         self.fraud_by_day.update(written.withColumn("txn_date", F.to_date("transaction_time")), epoch)
 
     def facts(self) -> DataFrame | None:
