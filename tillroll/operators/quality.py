@@ -35,6 +35,17 @@ def distinct_sales_lines(sales_text: DataFrame) -> DataFrame:
     )
 
 
+def distinct_line_columns(sales: DataFrame, cols: list[str]) -> DataFrame:
+    """Distinct sales lines restricted to ``cols``, plus src_file and src_line.
+
+    Lines equal in (src_file, src_line) are copies of one delivered line, so
+    deduplicating the projection gives exactly the distinct lines, while the
+    shuffle carries only the columns a query needs.
+    """
+    keep = ["src_file", "src_line"] + [c for c in cols if c not in ("src_file", "src_line")]
+    return sales.select(keep).distinct()
+
+
 def _problem(name: str, problem: Column) -> Column:
     return F.when(problem.isNotNull(), F.struct(F.lit(name).alias("column_name"), problem.alias("problem")))
 

@@ -44,7 +44,8 @@ def conform_sales_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.sales_key_check(SalesWarehouse(spark, data_dir).sales_lines)
+    lines = quality.distinct_line_columns(feeds.sales_feed_text(spark, data_dir), ["transaction_id"])
+    return quality.sales_key_check(lines)
 
 
 def sales_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +131,9 @@ def customer_revenue_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_price_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis.customer_price_quantity(SalesWarehouse(spark, data_dir).sales_lines)
+    lines = quality.distinct_line_columns(feeds.sales_feed_text(spark, data_dir),
+                                          ["customer_id", "price", "quantity"])
+    return kpis.customer_price_quantity(lines)
 
 
 # Seed of the repeatable train/test split.
@@ -210,7 +213,8 @@ def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = SalesWarehouse(spark, data_dir).sales_lines.where(
+    lines = quality.distinct_line_columns(feeds.sales_feed_text(spark, data_dir),
+                                          ["customer_id", "product_id", "quantity"]).where(
         F.col("customer_id").isNotNull() & F.col("product_id").isNotNull() & F.col("quantity").isNotNull())
     return recommend.similar_products(recommend.basket_matrix(lines))
 
@@ -282,7 +286,9 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_segments_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    pts = kpis.customer_price_quantity(SalesWarehouse(spark, data_dir).sales_lines).select(
+    lines = quality.distinct_line_columns(feeds.sales_feed_text(spark, data_dir),
+                                          ["customer_id", "price", "quantity"])
+    pts = kpis.customer_price_quantity(lines).select(
         "customer_id", F.col("sum_price").cast("double").alias("sum_price"), "total_quantity")
     seg = models.Segmenter.fit(pts.select(F.col("sum_price").alias("x"), F.col("total_quantity").alias("y")),
                                "x", "y")

@@ -102,6 +102,18 @@ class TableStore:
         return counts
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to a new Parquet folder in the shared workspace and read it back.
+
+    Later stages read the columnar files instead of recomputing the plan,
+    and lineage is cut, so a lost executor costs only a re-read.
+    """
+    from tillroll.session import new_run_id, workspace
+    path = f"{workspace(df.sparkSession)}/scratch/{new_run_id()}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def write_parquet(df: DataFrame, path: str) -> DataFrame:
     """Overwrite ``path`` with ``df`` and return the written table.
 
