@@ -27,6 +27,7 @@ FOREST_BOOTSTRAP = False
 FOREST_SEED = 42
 FOREST_DEPTH = 22
 FOREST_BINS = 128
+PREDICTION_DECIMALS = 6
 
 SEGMENTS = 3
 KMEANS_SEED = 42
@@ -59,9 +60,11 @@ def fit_revenue_model(rows: DataFrame, bootstrap: bool = FOREST_BOOTSTRAP) -> Ra
 
 def predict_revenue(model: RandomForestRegressionModel, rows: DataFrame) -> DataFrame:
     """Add ``predicted_revenue`` for rows holding quantity and discount."""
+    # A leaf's mean is computed in floating point; rounding far below a cent
+    # keeps a leaf of equal revenues exactly at that revenue.
     return (model.transform(revenue_features(rows))
-            .withColumnRenamed("prediction", "predicted_revenue")
-            .drop("features", "quantity_f", "discount_f"))
+            .withColumn("predicted_revenue", F.round("prediction", PREDICTION_DECIMALS))
+            .drop("prediction", "features", "quantity_f", "discount_f"))
 
 
 def regression_metrics(scored: DataFrame, actual: str, predicted: str) -> DataFrame:
