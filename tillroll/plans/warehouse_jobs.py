@@ -11,7 +11,6 @@ from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillroll.operators import quality, warehouse
 from tillroll.session import dataset_folder

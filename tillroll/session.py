@@ -41,20 +41,6 @@ def workspace(spark: SparkSession) -> str:
     return root
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``DataFrame.checkpoint()`` has a shared folder to write to."""
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if conf:
-        spark.sparkContext.setCheckpointDir(conf)
-        return conf
-    path = f"{workspace(spark)}/rdd-checkpoints"
-    spark.sparkContext.setCheckpointDir(path)
-    return path
-
-
 def _code_version() -> str:
     """Hash of this package's source, so results of other code are never reused."""
     digest = hashlib.sha1()
