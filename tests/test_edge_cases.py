@@ -268,3 +268,14 @@ def test_number_rows_splits_one_huge_batch(spark):
     assert got.rdd.getNumPartitions() >= 1
     pdf = got.toPandas().sort_values(["batch_id", "seq"]).reset_index(drop=True)
     assert list(pdf["rid"]) == list(range(1, 4301))
+
+
+def test_csv_scan_binds_by_header_name(spark, sf0001):
+    import tempfile
+    raw = spark.read.parquet(feeds.table_path(sf0001, "payments_feed")).limit(50)
+    folder = tempfile.mkdtemp(prefix="tillroll-csv-")
+    cols = list(reversed(raw.columns))
+    raw.select(*[F.col(c).cast("string") for c in cols]).write.option("header", True).csv(f"{folder}/a")
+    back = feeds.csv_scan(spark, f"{folder}/a", schemas.PAYMENTS_FEED)
+    assert back.columns == [f.name for f in schemas.PAYMENTS_FEED.fields]
+    assert back.exceptAll(feeds.bind_by_name(raw, schemas.PAYMENTS_FEED)).count() == 0
