@@ -196,11 +196,17 @@ def foreign_key_check(rows: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
 
     ``dims`` maps a key column to a DataFrame holding that column as its
     dimension key. Output: (batch_id, batch_seq, column_name, missing_key).
+
+    Live batches are small next to the dimensions, so each dimension is
+    first cut down to the keys the rows carry (a semi join that can be built
+    from the rows' distinct keys), and only that remainder meets the rows.
     """
     out = None
     for col, dim in dims.items():
+        keys = rows.select(F.col(col).alias("missing_key"))
+        known = dim.select(F.col(col).alias("missing_key")).join(keys.distinct(), "missing_key", "left_semi")
         missing = (rows.select("batch_id", "batch_seq", F.col(col).alias("missing_key"))
-                   .join(dim.select(F.col(col).alias("missing_key")), "missing_key", "left_anti")
+                   .join(known, "missing_key", "left_anti")
                    .select("batch_id", "batch_seq", F.lit(col).alias("column_name"), "missing_key"))
         out = missing if out is None else out.unionByName(missing)
     return out
