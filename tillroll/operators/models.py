@@ -49,13 +49,25 @@ def revenue_training_rows(sales: DataFrame) -> DataFrame:
 
 
 def fit_revenue_model(rows: DataFrame, bootstrap: bool = FOREST_BOOTSTRAP) -> RandomForestRegressionModel:
-    """Random forest of revenue on (quantity, discount); see FOREST_BOOTSTRAP."""
+    """Random forest of revenue on (quantity, discount); see FOREST_BOOTSTRAP.
+
+    Without bootstrap the tree is grown on one row per (quantity, discount)
+    pair: the pair's mean revenue, weighted by its number of sales. A pair is
+    never split, and the spread of revenue within pairs adds the same amount
+    to every candidate split's impurity, so the splits and leaf means are
+    those of a tree grown on every sale, while the fit reads at most one row
+    per distinct pair whatever the number of sales.
+    """
     forest = RandomForestRegressor(
         featuresCol="features", labelCol="label", numTrees=FOREST_TREES if bootstrap else 1,
         seed=FOREST_SEED, featureSubsetStrategy="all", maxDepth=FOREST_DEPTH, maxBins=FOREST_BINS,
         subsamplingRate=1.0, bootstrap=bootstrap, minInstancesPerNode=1, maxMemoryInMB=2048,
         cacheNodeIds=True)
-    return forest.fit(revenue_features(rows))
+    if bootstrap:
+        return forest.fit(revenue_features(rows))
+    pairs = rows.groupBy("quantity", "discount").agg(F.avg("label").alias("label"),
+                                                     F.count(F.lit(1)).cast("double").alias("weight"))
+    return forest.setWeightCol("weight").fit(revenue_features(pairs))
 
 
 def predict_revenue(model: RandomForestRegressionModel, rows: DataFrame) -> DataFrame:
