@@ -3,7 +3,9 @@
 ``data_dir`` holds the raw tables as ``<name>.parquet``. Every function reads
 the feeds it needs, runs the operators and returns a DataFrame; functions
 whose job includes writing a table write it into the session workspace
-(see :mod:`tillroll.session`) and return what was written.
+(see :mod:`tillroll.session`) and return what was written. The warehouse
+tables and quarantines are written by the warehouse load, which runs once
+per input folder; their functions return the loaded tables.
 """
 
 from __future__ import annotations
@@ -49,7 +51,7 @@ def sales_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _publish(spark, data_dir, "sales_quarantine", SalesWarehouse(spark, data_dir).sales_quarantine)
+    return ensure_warehouse(spark, data_dir).read("sales_quarantine")
 
 
 def conform_payments_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,34 +63,33 @@ def payments_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payments_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _publish(spark, data_dir, "payments_quarantine",
-                    SalesWarehouse(spark, data_dir).payments_quarantine)
+    return ensure_warehouse(spark, data_dir).read("payments_quarantine")
 
 
 # ------------------------------------------------------------ star schema
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _publish(spark, data_dir, "dim_customer", SalesWarehouse(spark, data_dir).dim_customer)
+    return ensure_warehouse(spark, data_dir).read("dim_customer")
 
 
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _publish(spark, data_dir, "dim_product", SalesWarehouse(spark, data_dir).dim_product)
+    return ensure_warehouse(spark, data_dir).read("dim_product")
 
 
 def dim_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _publish(spark, data_dir, "dim_store", SalesWarehouse(spark, data_dir).dim_store)
+    return ensure_warehouse(spark, data_dir).read("dim_store")
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _publish(spark, data_dir, "dim_date", SalesWarehouse(spark, data_dir).dim_date)
+    return ensure_warehouse(spark, data_dir).read("dim_date")
 
 
 def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _publish(spark, data_dir, "fact_sales", SalesWarehouse(spark, data_dir).fact_sales)
+    return ensure_warehouse(spark, data_dir).read("fact_sales")
 
 
 def fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _publish(spark, data_dir, "fact_transactions", SalesWarehouse(spark, data_dir).fact_transactions)
+    return ensure_warehouse(spark, data_dir).read("fact_transactions")
 
 
 def build_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
