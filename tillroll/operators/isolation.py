@@ -109,10 +109,11 @@ def _samples(values: DataFrame, id_col: str, n: int, psi: int, trees: int, seed:
     """psi rows per tree: the rows with the smallest hash of (tree, id).
 
     Only draws under a cut-off that leaves about ``spare`` times psi rows per
-    tree are emitted; if a tree falls short, the draw is repeated with a
-    wider cut-off, so the result is always the exact smallest-hash sample.
+    tree are emitted (about 1,000 per tree, whatever n is); if a tree falls
+    short, the draw is repeated with a wider cut-off, so the result is always
+    the exact smallest-hash sample.
     """
-    cutoff = min(1.0, spare * psi / n + 8.0 / math.sqrt(n))
+    cutoff = min(1.0, spare * psi / n)
 
     def draw(t: Column) -> Column:
         return F.struct(t.alias("tree"), unit_hash(seed, t, F.col(id_col)).alias("u"))
