@@ -311,3 +311,44 @@ scored AS (
 SELECT CAST(row_number() OVER (ORDER BY round(score, 9) DESC, product_id) AS INTEGER) AS rank, product_id, score
 FROM scored ORDER BY rank LIMIT 5
 """
+
+BUILD_WAREHOUSE_SQL = f"""WITH {SALES_LINES_CTE}, {PAYMENT_ROWS_CTE}
+SELECT 'dim_customer' AS table_name, CAST(count(DISTINCT customer_id) AS BIGINT) AS row_count FROM valid
+UNION ALL SELECT 'dim_product', count(DISTINCT product_id) FROM valid
+UNION ALL SELECT 'dim_store', count(DISTINCT store_id) FROM valid
+UNION ALL SELECT 'dim_date', count(*) FROM dim_date
+UNION ALL SELECT 'fact_sales', count(*) FROM fact_sales
+UNION ALL SELECT 'fact_transactions', count(*) FROM fact_transactions
+UNION ALL SELECT 'sales_quarantine', (SELECT count(*) FROM lines) - (SELECT count(*) FROM fact_sales)
+UNION ALL SELECT 'payments_quarantine', count(*) FROM pannotated WHERE len(reasons) > 0
+"""
+
+# Live rows of accepted batches, as the streams append them.
+_ACCEPTED_LIVE = "accepted AS (SELECT * FROM live WHERE batch_id IN (SELECT batch_id FROM batches WHERE bad_rows = 0))"
+
+STREAM_REVENUE_SQL = f"""WITH {LIVE_CTE}, {_ACCEPTED_LIVE},
+all_rev AS (
+  SELECT d.order_date, f.revenue FROM fact_sales f JOIN dim_date d USING (date_id)
+  UNION ALL SELECT order_date, revenue FROM accepted)
+SELECT order_date, CAST(sum(revenue) AS DECIMAL(20,2)) AS total_revenue FROM all_rev GROUP BY order_date
+"""
+
+STREAM_TOP_PRODUCTS_SQL = f"""WITH {LIVE_CTE}, {_ACCEPTED_LIVE},
+all_rev AS (SELECT product_id, revenue FROM fact_sales UNION ALL SELECT product_id, revenue FROM accepted),
+totals AS (SELECT product_id, CAST(sum(revenue) AS DECIMAL(20,2)) AS total_revenue FROM all_rev GROUP BY product_id)
+SELECT CAST(row_number() OVER (ORDER BY total_revenue DESC NULLS FIRST, product_id) AS INTEGER) AS rank,
+       product_id, total_revenue
+FROM totals ORDER BY rank LIMIT 10
+"""
+
+STREAM_FRAUD_SQL = f"""WITH {LIVE_CTE}, {PAYMENT_ROWS_CTE},
+live_pay AS (
+  SELECT * FROM (SELECT DISTINCT * FROM live_payments)
+  WHERE batch_id IN (SELECT batch_id FROM batches WHERE bad_rows = 0)),
+all_pay AS (
+  SELECT transaction_time, is_fraud FROM fact_transactions
+  UNION ALL SELECT transaction_time, is_fraud FROM live_pay)
+SELECT CAST(transaction_time AS DATE) AS txn_date,
+       CAST(count(*) FILTER (WHERE is_fraud = 1) AS BIGINT) AS fraud_count
+FROM all_pay GROUP BY 1
+"""
