@@ -116,3 +116,35 @@ def test_live_payment_flags_do_not_depend_on_micro_batches(spark, sf0001):
     whole = stream_jobs.stream_score_live_payments(spark, sf0001)
     cols = ["batch_id", "batch_seq", "amount", "is_fraud", "fraud"]
     assert _rows(pieces, cols) == _rows(whole, cols)
+
+
+def test_watermarked_fraud_drops_payments_after_their_day_closed(spark):
+    import datetime as dt
+    import time
+    from decimal import Decimal
+    root = tempfile.mkdtemp(prefix="tillroll-late-")
+    t = dt.datetime
+
+    def rows(items):
+        return spark.createDataFrame(items, schemas.PAYMENTS_FEED)
+
+    # made-up payments in three deliveries: two days of traffic, a later day that closes
+    # the first one, then a payment for the first day that lands after it closed
+    deliveries = [
+        rows([(1, "C1", Decimal("10.00"), "credit_card", t(2025, 1, 1, 10), 1, t(2025, 1, 1, 10)),
+              (2, "C1", Decimal("10.00"), "credit_card", t(2025, 1, 5, 10), 0, t(2025, 1, 5, 10))]),
+        rows([(4, "C2", Decimal("20.00"), "credit_card", t(2025, 1, 9, 11), 0, t(2025, 1, 9, 11))]),
+        rows([(3, "C2", Decimal("20.00"), "credit_card", t(2025, 1, 1, 11), 1, t(2025, 1, 10, 9))]),
+    ]
+    flat = f"{root}/flat"
+    os.makedirs(flat)
+    for i, df in enumerate(deliveries):
+        df.coalesce(1).write.parquet(f"{root}/in/{i}")
+        for f in os.listdir(f"{root}/in/{i}"):
+            if f.endswith(".parquet"):
+                os.link(f"{root}/in/{i}/{f}", f"{flat}/{i}-{f}")
+        time.sleep(1.1)
+    stream = table_stream(spark, flat, schemas.PAYMENTS_FEED, max_files_per_trigger=1)
+    scoring.run_to_files(scoring.daily_frauds_with_lateness(stream), f"{root}/out", f"{root}/ck")
+    got = {r.txn_date: r.fraud_count for r in spark.read.parquet(f"{root}/out").collect()}
+    assert got[dt.date(2025, 1, 1)] == 1

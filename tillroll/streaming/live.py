@@ -174,6 +174,18 @@ class LiveSalesIngest:
         done = read_epochs(self.store.spark, self.path("facts"))
         return None if done is None else done.drop("epoch")
 
+    def fact_sales(self) -> DataFrame:
+        """The sales fact as it stands: loaded facts plus every committed live append."""
+        base = self.store.read("fact_sales")
+        live_facts = self.facts()
+        return base if live_facts is None else base.unionByName(live_facts.select(base.columns))
+
+    def dim_date(self) -> DataFrame:
+        """dim_date with every date the committed live appends added."""
+        ext = read_epochs(self.store.spark, self.path("dates"))
+        base = self.store.read("dim_date")
+        return base if ext is None else base.unionByName(ext.drop("epoch"))
+
 
 class LivePaymentsIngest:
     """foreachBatch handler appending the live payments of accepted batches."""
