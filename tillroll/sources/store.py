@@ -9,6 +9,7 @@ the appends committed after it.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,9 @@ from pyspark.sql import types as T
 
 from tillroll.session import new_run_id
 
+# Tables of one commit written at the same time.
+PARALLEL_WRITES = 4
+
 LOG_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),
     T.StructField("table_name", T.StringType()),
@@ -86,16 +90,23 @@ class TableStore:
         Returns the number of rows written per table.
         """
         run_id = run_id or new_run_id()
+        work = [(mode, name, df) for mode, tables in (("replace", replace or {}), ("append", append or {}))
+                for name, df in tables.items()]
+
+        def write(item):
+            mode, name, df = item
+            path = f"{self.root}/{name}/{run_id}"
+            df.write.mode("overwrite").parquet(path)
+            return mode, name, path, self.spark.read.parquet(path).count()
+
+        # Tables of one commit are independent jobs; Spark runs them side by side.
+        with ThreadPoolExecutor(max_workers=max(1, min(len(work), PARALLEL_WRITES))) as pool:
+            written = list(pool.map(write, work))
         rows = []
         counts: dict[str, int] = {}
-        for mode, tables in (("replace", replace or {}), ("append", append or {})):
-            for name, df in tables.items():
-                path = f"{self.root}/{name}/{run_id}"
-                df.write.mode("overwrite").parquet(path)
-                n = self.spark.read.parquet(path).count()
-                counts[name] = n
-                rows.append((run_id, name, mode, path, n,
-                             datetime.now(timezone.utc).replace(tzinfo=None)))
+        for mode, name, path, n in written:
+            counts[name] = n
+            rows.append((run_id, name, mode, path, n, datetime.now(timezone.utc).replace(tzinfo=None)))
         if rows:
             self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1) \
                 .write.mode("append").parquet(self.log_path)
