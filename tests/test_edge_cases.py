@@ -20,7 +20,7 @@ D = Decimal
 
 
 def _sales(spark, rows):
-    """Sales feed rows from (transaction_id, customer, product, store, city, order_date, price, quantity)."""
+    """Made-up sales feed rows from (transaction_id, customer, product, store, city, order_date, price, quantity)."""
     full = []
     for i, (tid, c, p, s, city, day, price, qty) in enumerate(rows):
         full.append((tid, day, c, f"name {c}", 30, "F", city, p, f"name {p}", "cat", "brand",
@@ -99,7 +99,7 @@ def test_number_rows_is_gap_free_and_ordered(spark):
 
 # ---------------------------------------------------------------- recommendations
 
-BASKET_ROWS = [  # (customer, product, quantity); C1 bought P1 twice
+BASKET_ROWS = [  # made-up (customer, product, quantity) sales; C1 bought P1 twice
     ("C1", "P1", 1), ("C1", "P1", 3), ("C1", "P2", 2), ("C1", "P4", 1),
     ("C2", "P1", 4), ("C2", "P2", 4), ("C2", "P3", 1), ("C2", "P4", 1),
     ("C3", "P3", 5), ("C3", "P4", 1), ("C3", "P5", 2),
