@@ -148,3 +148,18 @@ def test_watermarked_fraud_drops_payments_after_their_day_closed(spark):
     scoring.run_to_files(scoring.daily_frauds_with_lateness(stream), f"{root}/out", f"{root}/ck")
     got = {r.txn_date: r.fraud_count for r in spark.read.parquet(f"{root}/out").collect()}
     assert got[dt.date(2025, 1, 1)] == 1
+
+
+def test_views_survive_compaction(spark, sf0001, monkeypatch):
+    from tillroll.operators import kpis
+    from tillroll.streaming import live as live_module
+    monkeypatch.setattr(live_module, "COMPACT_EVERY", 2)
+    flat = _stage(spark, sf0001, "live_sales", 5)
+    root = tempfile.mkdtemp(prefix="tillroll-compact-")
+    store = TableStore(spark, f"{root}/warehouse")
+    build_warehouse(spark, sf0001, store)
+    handler = stream_jobs.ingest_sales(spark, sf0001, root, source=flat, max_files=1)
+    streamed = stream_jobs.revenue_view(store, handler)
+    expected = kpis.revenue_over_time(handler.fact_sales(), handler.dim_date())
+    assert _rows(streamed, ["order_date", "total_revenue"]) == _rows(expected, ["order_date", "total_revenue"])
+    assert os.path.isdir(f"{root}/live/views/revenue_by_date/snap")

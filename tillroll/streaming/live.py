@@ -39,6 +39,14 @@ def read_epochs(spark: SparkSession, path: str, before: int | None = None) -> Da
     return df if before is None else df.where(F.col("epoch") < before)
 
 
+def epoch_rows(path: str, epoch: int, written: DataFrame) -> DataFrame:
+    """The rows epoch ``epoch`` wrote under ``path``; none when it wrote nothing."""
+    done = read_epochs(written.sparkSession, path)
+    if done is None:
+        return written.limit(0)
+    return done.where(F.col("epoch") == epoch).drop("epoch")
+
+
 def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
     """The row of each key from its latest epoch."""
     values = [c for c in df.columns if c not in keys and c != "epoch"]
@@ -51,16 +59,35 @@ def add_nullable(a: Column, b: Column) -> Column:
     return F.when(a.isNull(), b).when(b.isNull(), a).otherwise(a + b)
 
 
+# Epochs between compactions of a view's change log into a snapshot.
+COMPACT_EVERY = 32
+
+
 class KeyedTotals:
-    """Running sums per key over the live rows, stored per epoch."""
+    """Running sums per key over the live rows, stored per epoch.
+
+    ``log/epoch=e`` holds the new totals of the keys epoch e touched. Every
+    ``COMPACT_EVERY`` epochs the latest row of every key is written to
+    ``snap/epoch=e`` and recorded in ``snaps``, so reading the state means one
+    snapshot plus the log since, not the whole history.
+    """
 
     def __init__(self, path: str, keys: list[str], sums: dict[str, Column]):
         self.path, self.keys, self.sums = path, keys, sums
 
+    def _state(self, spark: SparkSession, before: int | None) -> DataFrame | None:
+        ledger = read_epochs(spark, f"{self.path}/snaps", before)
+        last = None if ledger is None else ledger.agg(F.max("epoch")).first()[0]
+        log = read_epochs(spark, f"{self.path}/log", before)
+        if last is not None:
+            snap = read_epochs(spark, f"{self.path}/snap").where(F.col("epoch") == last)
+            log = snap if log is None else snap.unionByName(log.where(F.col("epoch") > last))
+        return log
+
     def update(self, rows: DataFrame, epoch: int) -> None:
         spark = rows.sparkSession
         delta = rows.groupBy(*self.keys).agg(*[expr.alias(name) for name, expr in self.sums.items()])
-        before = read_epochs(spark, self.path, epoch)
+        before = self._state(spark, epoch)
         if before is not None:
             touched = before.join(delta.select(*self.keys), self.keys, "left_semi")
             prev = latest_per_key(touched, self.keys)
@@ -69,11 +96,15 @@ class KeyedTotals:
             delta = (delta.join(p, self.keys, "left")
                      .select(*self.keys, *[add_nullable(F.col(c), F.col(f"p_{c}")).cast(types[c]).alias(c)
                                            for c in self.sums]))
-        _write_epoch(delta, self.path, epoch)
+        _write_epoch(delta, f"{self.path}/log", epoch)
+        state = self._state(spark, epoch + 1) if (epoch + 1) % COMPACT_EVERY == 0 else None
+        if state is not None:
+            _write_epoch(latest_per_key(state, self.keys), f"{self.path}/snap", epoch)
+            _write_epoch(spark.range(1).select(F.lit(True).alias("done")), f"{self.path}/snaps", epoch)
 
     def current(self, spark: SparkSession) -> DataFrame | None:
-        done = read_epochs(spark, self.path)
-        return None if done is None else latest_per_key(done, self.keys)
+        state = self._state(spark, None)
+        return None if state is None else latest_per_key(state, self.keys)
 
 
 def combine(base: DataFrame, live: DataFrame | None, keys: list[str], cols: list[str]) -> DataFrame:
@@ -141,7 +172,6 @@ class LiveSalesIngest:
         return now
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
         rows = batch.persist()
         try:
             decisions = self.decisions(rows, epoch).persist()
@@ -154,15 +184,14 @@ class LiveSalesIngest:
                          .select((F.lit(top) + F.col("r")).cast("int").alias("date_id"), "order_date",
                                  *calendar_parts(F.col("order_date"))))
             _write_epoch(new_dates, self.path("dates"), epoch)
-            all_dates = dates.unionByName(
-                read_epochs(spark, self.path("dates")).where(F.col("epoch") == epoch).drop("epoch"))
+            all_dates = dates.unionByName(epoch_rows(self.path("dates"), epoch, new_dates))
             accepted = rows.join(decisions.where("accepted").select("batch_id"), "batch_id", "left_semi")
             numbered = number_rows(accepted, ["batch_id", "batch_seq"], self.next_sale_id(epoch), "sale_id")
             facts = numbered.join(all_dates.select("order_date", "date_id"), "order_date").select(
                 "batch_id", "batch_seq", "sale_id", "order_date", "date_id", "product_id", "customer_id",
                 "store_id", "quantity", "revenue", "discount")
             _write_epoch(facts, self.path("facts"), epoch)
-            written = read_epochs(spark, self.path("facts")).where(F.col("epoch") == epoch)
+            written = epoch_rows(self.path("facts"), epoch, facts)
             _write_epoch(written.agg(F.max("sale_id").alias("max_sale_id")), self.path("summary"), epoch)
             for view in self.views.values():
                 view.update(written, epoch)
@@ -206,14 +235,13 @@ class LivePaymentsIngest:
         return warehouse.FIRST_TRANSACTION_ID if top is None else int(top) + 1
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
         accepted = batch.join(self.decided, "batch_id", "left_semi")
         numbered = number_rows(accepted, ["batch_id", "batch_seq"], self.next_transaction_id(epoch),
                                "transaction_id")
         facts = numbered.select("batch_id", "batch_seq", "transaction_id", "customer_id", "amount",
                                 "payment_method", "transaction_time", "is_fraud")
         _write_epoch(facts, f"{self.root}/facts", epoch)
-        written = read_epochs(spark, f"{self.root}/facts").where(F.col("epoch") == epoch)
+        written = epoch_rows(f"{self.root}/facts", epoch, facts)
         _write_epoch(written.agg(F.max("transaction_id").alias("max_transaction_id")),
                      f"{self.root}/summary", epoch)
         self.fraud_by_day.update(written.withColumn("txn_date", F.to_date("transaction_time")), epoch)
