@@ -35,7 +35,7 @@ PIECES = (
 
 
 def _encode(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int) -> Iterator[pa.RecordBatch]:
-    encoder, end = TextEncoder(tokenizer), np.array([end_id], "<u4").tobytes()
+    encoder, end = TextEncoder.shared(tokenizer), np.array([end_id], "<u4").tobytes()
     part, total = TaskContext.get().partitionId(), 0
     for batch in batches:
         for at in range(0, batch.num_rows, BATCH_TEXTS):

@@ -3,41 +3,78 @@
 from __future__ import annotations
 
 import json
+import os
 import re
+from array import array
 
-import numpy as np
-from tokenizers import Tokenizer
+import tokenizers
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-CACHED_PIECES = 400_000
+CACHED_PIECES = 250_000
 
 
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids with the tokenizer file at ``path``.
 
     A byte-level tokenizer without normalizer or prefix space never merges
-    across the start of a white-space run or from a letter into a full stop or
-    comma. Texts are cut there and every distinct piece is encoded once, which
-    gives the ids of the whole text. Texts are encoded whole with any other
-    tokenizer. The cache is emptied when full.
+    across the start of a white-space run, or from a letter into a full stop
+    or comma. Texts are cut there and the ids of the pieces joined, which
+    gives the ids of the whole text. With any other tokenizer, texts are
+    encoded whole.
     """
 
     def __init__(self, path: str) -> None:
-        self.tokenizer = Tokenizer.from_file(path)
-        made = json.loads(self.tokenizer.to_str())
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
+        tokenizer = tokenizers.Tokenizer.from_file(path)
+        made = json.loads(tokenizer.to_str())
         splits = made["pre_tokenizer"] or {}
-        cut = re.compile(r"(?<=\S)(?=[ \n])|(?<=[a-z])(?=[.,])").split
-        apart = [t["lstrip"] or t["rstrip"] or t["single_word"] or len(cut(t["content"])) > 1 for t in made["added_tokens"]]
-        exact = splits.get("type") == "ByteLevel" and splits["use_regex"] and not splits["add_prefix_space"]
-        self.cut = cut if exact and not made["normalizer"] and not any(apart) else lambda text: [text]
+        apart = [t["lstrip"] or t["rstrip"] or t["single_word"] or re.search(r"[\s.,]", t["content"]) for t in made["added_tokens"]]
+        self.cuts = (
+            splits.get("type") == "ByteLevel" and splits["use_regex"] and not splits["add_prefix_space"]
+            and not made["normalizer"] and not any(apart)
+        )
+        self.tokenizer = tokenizer
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text, without special tokens added; null counts as empty."""
-        cuts = [self.cut(t or "") for t in texts]
+    @staticmethod
+    def shared(path: str) -> TextEncoder:
+        """This Python process's encoder for ``path``.
+
+        Workers serve many tasks, each with its own copy of this module, so
+        the encoder is kept with the tokenizers library.
+        """
+        kept = vars(tokenizers).setdefault("_text_encoders", {})
+        if path not in kept:
+            kept[path] = TextEncoder(path)
+        return kept[path]
+
+    def _pieces(self, text: str) -> list[str]:
+        if not self.cuts:
+            return [text]
+        if "\0" in text or re.search(r"\s[ \n]|[\W_][.,][ \n]", text):  # runs of white space or signs stay whole
+            return re.split(r"(?<=\S)(?=[ \n])", text)
+        for mark in (" ", "\n"):
+            text = text.replace("." + mark, "\0." + mark).replace("," + mark, "\0," + mark).replace(mark, "\0" + mark)
+        return text.split("\0")
+
+    def _learn(self, pieces: set[str]) -> None:
+        """Make the ids of all ``pieces`` known.
+
+        A full cache starts anew but still looks into what it held before, so
+        pieces in regular use stay and rare ones go.
+        """
         if len(self.known) > CACHED_PIECES:
-            self.known.clear()
-        new = list({p for pieces in cuts for p in pieces if p not in self.known})
+            self.known, self.older = {}, self.known
+        new = pieces.difference(self.known)
+        kept = new.intersection(self.older)
+        self.known.update(zip(kept, map(self.older.__getitem__, kept)))
+        new = list(new - kept)
         for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[piece] = np.array(found.ids, "<u4").tobytes()
+            self.known[piece] = array("I", found.ids).tobytes()
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text, without special tokens added; null counts as empty."""
+        cuts = [self._pieces(text or "") for text in texts]
+        self._learn(set().union(*cuts))
         return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cuts]

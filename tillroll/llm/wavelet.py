@@ -24,7 +24,7 @@ from tillroll.llm.prefix import slice_offsets
 from tillroll.llm.tokens import TextEncoder
 
 END_ID = 2
-SHARD_TOKENS = 1 << 22
+SHARD_TOKENS = 1 << 21
 BLOCK_BITS = 512  # a plane's ones are counted up to every so many bits
 BATCH_TEXTS = 256
 
@@ -43,8 +43,10 @@ class WaveletMatrix:
 
     @classmethod
     def build(cls, ids: np.ndarray) -> WaveletMatrix:
-        alphabet = np.unique(ids) if len(ids) and ids.max() >= 1 << 20 else np.flatnonzero(np.bincount(ids))
-        code = np.zeros(int(alphabet[-1]) + 1 if len(alphabet) else 1, np.uint16 if len(alphabet) <= 1 << 16 else np.uint32)
+        used = np.zeros(int(ids.max(initial=0)) + 1, bool)
+        used[ids] = True
+        alphabet = np.flatnonzero(used)
+        code = np.zeros(len(used), np.uint16 if len(alphabet) <= 1 << 16 else np.uint32)
         code[alphabet] = np.arange(len(alphabet))
         rest, planes, ones = code[ids], [], []
         for shift in reversed(range(max(1, int(len(alphabet) - 1).bit_length() if len(alphabet) else 1))):
@@ -130,7 +132,7 @@ class WaveletMatrix:
 
 def _shards(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, shard_tokens: int) -> Iterator[pa.RecordBatch]:
     """Encode documents in order and close a shard when it holds enough tokens."""
-    encoder, end = TextEncoder(tokenizer), np.array([end_id], "<u4").tobytes()
+    encoder, end = TextEncoder.shared(tokenizer), np.array([end_id], "<u4").tobytes()
     held: list[tuple[int | None, bytes]] = []
     where, size, before = TaskContext.get().partitionId(), 0, 0
 
