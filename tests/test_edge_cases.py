@@ -156,6 +156,31 @@ def test_recommendations_against_dense_pandas(spark, seed):
         assert math.isclose(r.score, corr.loc[r.product_id, r.other_id], abs_tol=1e-9)
 
 
+def _recommended(spark, rows, **options):
+    sales = spark.createDataFrame(rows, "customer_id string, product_id string, quantity int")
+    got = {}
+    found = recommend.product_recommendations(recommend.basket_matrix(sales), **options)
+    for r in found.orderBy("product_id", "rank").collect():
+        got.setdefault(r.product_id, []).append((r.recommended_product, round(r.score, 6)))
+    return got
+
+
+@pytest.mark.parametrize("first_head", [2, 7, 64])
+def test_search_that_meets_the_product_itself_goes_on(spark, first_head):
+    # made-up: one customer who returned many products, and a few with a single sale each
+    rows = [("C00", f"P{i:02d}", -1) for i in range(64)] + [("C00", "P64", 1)]
+    rows += [(f"C{i:02d}", f"P{64 + i:02d}", 1) for i in range(1, 13)]
+    assert _recommended(spark, rows, first_head=first_head) == _brute_top(rows)
+
+
+def test_products_of_single_customers_settle_at_once(spark, monkeypatch):
+    rounds, search = [], recommend._unpaired_top
+    monkeypatch.setattr(recommend, "_unpaired_top", lambda *a: rounds.append(1) or search(*a))
+    rows = [(f"C{i:03d}", f"P{i:03d}", 1) for i in range(300)]  # made-up: all partners tie
+    assert _recommended(spark, rows) == _brute_top(rows)
+    assert len(rounds) == 1
+
+
 # ---------------------------------------------------------------- silhouette
 
 def _brute_silhouette(points, labels):

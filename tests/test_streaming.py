@@ -76,6 +76,17 @@ def test_ingest_sales_in_pieces_with_restart_equals_batch(spark, sf0001):
         assert [x.sale_id for x in seq] == sorted(x.sale_id for x in seq)
 
 
+def test_a_table_of_several_files_streams_whole(spark, sf0001):
+    folder = f"{tempfile.mkdtemp(prefix='tillroll-folder-')}/live_sales.parquet"
+    table = spark.read.parquet(table_path(sf0001, "live_sales"))
+    table.repartition(3).write.parquet(folder)
+    for location in (folder, table_path(sf0001, "live_sales")):
+        stream = table_stream(spark, location, schemas.LIVE_SALES)
+        run = stream.writeStream.format("memory").queryName("rows_seen").trigger(availableNow=True).start()
+        run.awaitTermination()
+        assert spark.table("rows_seen").count() == table.count()
+
+
 def test_stream_revenue_equals_batch_over_appended_facts(spark, sf0001):
     streamed = stream_jobs.stream_revenue(spark, sf0001)
     root = tempfile.mkdtemp(prefix="tillroll-batch-")
