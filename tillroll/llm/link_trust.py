@@ -105,7 +105,7 @@ def judge_pages(pages: DataFrame, rules: list[Rule] = RULES, threshold: float =
     rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)
     share = lambda v: F.avg(F.when(verdict == v, 1.0).otherwise(0.0))
     hosts = parsed.where("host <> ''").groupBy("host").agg(share("allow").alias("allowed"), share("block").alias("blocked"))
-    blocked = F.col("blocked") > 0.5
+    blocked = F.col("blocked") >= 0.5
     kind = F.when(blocked, "distrust").when(F.col("allowed") > 0, "trust")
     seeds = hosts.select(kind.alias("kind"), "host", F.when(blocked, F.col("blocked")).otherwise(F.col("allowed")).alias("weight"))
     edges = staged(host_edges(parsed), "edges")
