@@ -7,6 +7,7 @@ import os
 import re
 from array import array
 
+import numpy as np
 import tokenizers
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -34,6 +35,9 @@ class TextEncoder:
             and not made["normalizer"] and not any(apart)
         )
         self.tokenizer = tokenizer
+        self.added = [t["content"] for t in made["added_tokens"]]
+        self.newline, *more = tokenizer.encode("\n", add_special_tokens=False).ids or [-1]
+        self.cuts = self.cuts and not more
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -69,10 +73,23 @@ class TextEncoder:
         new = pieces.difference(self.known)
         kept = new.intersection(self.older)
         self.known.update(zip(kept, map(self.older.__getitem__, kept)))
-        new = list(new - kept)
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+        new -= kept
+        if self.cuts:
+            words = [p for p in new if len(p) > 1 and p.rfind(" ") == 0 and p.isprintable() and not any(t in p for t in self.added)]
+            self.known.update(zip(words, self._encode_lines(words)))
+            new.difference_update(words)
+        rest = list(new)
+        for piece, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
             self.known[piece] = array("I", found.ids).tobytes()
 
+    def _encode_lines(self, words: list[str]) -> list[bytes]:
+        """Ids of words that each start with their only space, encoded as lines of one text, which is faster."""
+        if not words:
+            return []
+        ids = np.array(self.tokenizer.encode_batch_fast(["\n".join(words)], add_special_tokens=False)[0].ids, "<u4")
+        ends, raw = 4 * np.flatnonzero(ids == self.newline), ids.tobytes()
+        return [raw[a:b] for a, b in zip([0, *(ends + 4).tolist()], [*ends.tolist(), len(raw)])]
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text, without special tokens added; null counts as empty."""
         cuts = [self._pieces(text or "") for text in texts]
