@@ -10,11 +10,15 @@ from __future__ import annotations
 
 import atexit
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.session import workspace
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the session's shared workspace, removed at exit."""
@@ -33,9 +37,21 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+@contextmanager
+def small_batches(spark: SparkSession, size: str = "4m") -> Iterator[None]:
+    """Hand texts to Python in batches of ``size`` while a table is written, so long texts need no more memory than short ones."""
+    before = spark.conf.get(BATCH_BYTES)
+    spark.conf.set(BATCH_BYTES, size)
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_BYTES, before)
+
+
 def staged(df: DataFrame, purpose: str, **options: str) -> DataFrame:
     """Write ``df`` to a fresh shared folder and return the table read back."""
     spark = df.sparkSession
     path = new_folder(spark, purpose)
-    df.write.options(compression="zstd", **options).parquet(path)
+    with small_batches(spark):
+        df.write.options(compression="zstd", **options).parquet(path)
     return spark.read.schema(df.schema).parquet(path)

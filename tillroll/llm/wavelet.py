@@ -21,10 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.prefix import slice_offsets
+from tillroll.llm.staging import small_batches
 from tillroll.llm.tokens import TextEncoder
 
 END_ID = 2
-SHARD_TOKENS = 1 << 21
+SHARD_TOKENS = 1 << 19
+ROW_GROUP_BYTES = 16 << 20  # what a writing task holds back before it goes to the file
 BLOCK_BITS = 512  # a plane's ones are counted up to every so many bits
 BATCH_TEXTS = 256
 
@@ -164,20 +166,22 @@ def _shards(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, shar
 def write_token_files(
     docs: DataFrame, path: str, tokenizer: str, end_id: int = END_ID, shard_tokens: int = SHARD_TOKENS
 ) -> None:
-    """Write ``docs(doc_id, text)`` to ``path`` in id order, one wavelet matrix in each file.
+    """Write ``docs(doc_id, text)`` to ``path`` in id order, as wavelet matrices of consecutive documents.
 
     Each text is followed by ``end_id``; a null text is empty. A shard closes
     after the document with which it reaches ``shard_tokens``, so a document
-    never spans files. Documents with a null id come first, and those that
-    share an id follow one another in text order. No rows, no shards. The
-    files are Parquet files of one row, so any store that Spark can write to
-    holds them and a failed task leaves nothing behind.
+    never spans shards. Documents with a null id come first, and those that
+    share an id follow one another in text order. No rows, no shards. Each
+    task writes one Parquet file with a row for each of its shards, so any
+    store that Spark can write to holds them, a failed task leaves nothing
+    behind, and the number of files grows with the tasks, not the tokens.
     """
     rows = docs.select(F.col("doc_id").cast("bigint"), "text")
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     encode = partial(_shards, tokenizer=tokenizer, end_id=end_id, shard_tokens=shard_tokens)
-    options = {"maxRecordsPerFile": "1", "compression": "zstd", "parquet.enable.dictionary": "false"}
-    ordered.mapInArrow(encode, SHARD).write.options(**options).parquet(path)
+    options = {"compression": "zstd", "parquet.enable.dictionary": "false", "parquet.block.size": str(ROW_GROUP_BYTES)}
+    with small_batches(docs.sparkSession):
+        ordered.mapInArrow(encode, SHARD).write.options(**options).parquet(path)
 
 
 def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
