@@ -304,3 +304,11 @@ def test_csv_scan_binds_by_header_name(spark, sf0001):
     back = feeds.csv_scan(spark, f"{folder}/a", schemas.PAYMENTS_FEED)
     assert back.columns == [f.name for f in schemas.PAYMENTS_FEED.fields]
     assert back.exceptAll(feeds.bind_by_name(raw, schemas.PAYMENTS_FEED)).count() == 0
+
+
+def test_id_on_a_third_of_the_lines_is_a_duplicate_on_each(spark):
+    rows = [(7 if i % 3 == 0 else i, i) for i in range(300) if i != 7] + [(None, 300), (None, 301)]
+    found = quality._with_id_status(spark.createDataFrame(rows, "id bigint, line int"), "id").collect()
+    assert len(found) == len(rows)
+    for r in found:
+        assert r.id_problem == ("null" if r.id is None else "duplicate" if r.id == 7 else None)

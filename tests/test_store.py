@@ -7,6 +7,9 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from tillroll.plans.model_jobs import KMEANS_MODEL, ModelStore
+from tillroll.plans.warehouse_jobs import build_warehouse
+from tillroll.session import new_run_id
 from tillroll.sources.store import TableStore
 
 
@@ -30,6 +33,14 @@ def test_appends_follow_the_latest_replacement(spark):
     assert store.read("facts").count() == 1
 
 
+def test_append_that_began_before_a_replacement_but_ended_after_it_stays(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="tillroll-store-"))
+    began_first, began_second = new_run_id(), new_run_id()
+    store.commit(replace={"facts": spark.range(3)}, run_id=began_second)
+    store.commit(append={"facts": spark.range(100, 102)}, run_id=began_first)
+    assert store.read("facts").count() == 5
+
+
 def test_fork_leaves_the_original_unchanged(spark):
     store = TableStore(spark, tempfile.mkdtemp(prefix="tillroll-store-"))
     store.commit(replace={"facts": spark.range(3)})
@@ -43,3 +54,18 @@ def test_missing_table_fails(spark):
     store = TableStore(spark, tempfile.mkdtemp(prefix="tillroll-store-"))
     with pytest.raises(FileNotFoundError):
         store.read("nothing")
+
+
+def test_models_follow_the_warehouse_and_a_failed_save_leaves_the_old_one(spark, sf0001):
+    first = ModelStore(spark, sf0001)
+    old = first.segmenter(KMEANS_MODEL)
+
+    def fail(folder):
+        raise OSError("disk full")
+
+    with pytest.raises(OSError):
+        first._save(KMEANS_MODEL, fail)
+    assert first.load_segmenter(KMEANS_MODEL).centres == old.centres
+    build_warehouse(spark, sf0001)
+    with pytest.raises(FileNotFoundError):
+        ModelStore(spark, sf0001).load_segmenter(KMEANS_MODEL)

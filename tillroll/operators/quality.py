@@ -11,7 +11,7 @@ distinct row (see :func:`distinct_payment_rows`).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import parse_order_date
@@ -94,16 +94,17 @@ def sales_key_check(lines: DataFrame) -> DataFrame:
     return id_counts(lines, "transaction_id").withColumnRenamed("n", "lines")
 
 
-def _with_id_status(df: DataFrame, id_col: str, row_key: list[str]) -> DataFrame:
+def _with_id_status(df: DataFrame, id_col: str) -> DataFrame:
     """Add ``id_problem``: 'null', 'duplicate' or null.
 
-    Rows are counted per id with a window. Null ids are spread over the
-    window partitions by a hash of ``row_key`` instead of meeting in one.
+    Only the ids are shuffled to count them. The list of repeated ids is then
+    joined to the rows, so an id on very many rows never gathers them in one task.
     """
-    spread = F.when(F.col(id_col).isNull(), F.xxhash64(*[F.col(c) for c in row_key])).otherwise(F.lit(0))
-    n = F.count(F.lit(1)).over(Window.partitionBy(F.col(id_col), spread))
-    return df.withColumn("id_problem", F.when(F.col(id_col).isNull(), F.lit("null"))
-                         .when(n > 1, F.lit("duplicate")))
+    repeated = id_counts(df, id_col).where("problem = 'duplicate'").select(
+        F.col(id_col).alias("_repeated_id"), F.col("problem").alias("_repeated"))
+    problem = F.when(F.col(id_col).isNull(), F.lit("null")).otherwise(F.col("_repeated"))
+    return (df.join(repeated, F.col(id_col) == F.col("_repeated_id"), "left")
+            .withColumn("id_problem", problem).drop("_repeated_id", "_repeated"))
 
 
 def annotate_sales_lines(lines: DataFrame) -> DataFrame:
@@ -113,8 +114,7 @@ def annotate_sales_lines(lines: DataFrame) -> DataFrame:
     unique, non-null id. Every other check and the star schema read this.
     """
     return (
-        _with_id_status(lines.withColumn("problems", sales_problems(lines)), "transaction_id",
-                        ["src_file", "src_line"])
+        _with_id_status(lines.withColumn("problems", sales_problems(lines)), "transaction_id")
         .withColumn("valid", F.size("problems") == 0)
         .withColumn("loadable", F.col("valid") & F.col("id_problem").isNull())
     )
@@ -170,7 +170,7 @@ def payments_key_check(rows: DataFrame) -> DataFrame:
 def annotate_payment_rows(rows: DataFrame) -> DataFrame:
     """Distinct payment rows with ``problems``, ``id_problem`` and ``loadable``."""
     return (
-        _with_id_status(rows.withColumn("problems", payment_problems()), "transaction_id", rows.columns)
+        _with_id_status(rows.withColumn("problems", payment_problems()), "transaction_id")
         .withColumn("loadable", (F.size("problems") == 0) & F.col("id_problem").isNull())
     )
 

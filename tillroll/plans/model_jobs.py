@@ -1,20 +1,25 @@
 """Fitting, saving and loading the three models of one data folder.
 
-Models are fitted once per input folder and saved under the workspace; later
-jobs load them, and loading fails when a model has not been saved. Scoring
-jobs therefore never refit silently.
+Models belong to one load of the warehouse: they are fitted once for it and
+saved under its id, so a reload leads to new models. ``load_*`` fails when a
+model has not been saved; the methods named after a model fit it first if this
+load has none yet. Each save goes to a folder of its own and counts once it is
+complete, so a failed one leaves the model before it in use.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import isolation, kpis
 from tillroll.operators.models import Segmenter, fit_revenue_model, revenue_training_rows
-from tillroll.plans.warehouse_jobs import loaded_warehouse
-from tillroll.session import dataset_folder
+from tillroll.plans.warehouse_jobs import ensure_warehouse, loaded_warehouse
+from tillroll.session import dataset_folder, new_run_id
 
 SALES_MODEL = "sales_model"
 KMEANS_MODEL = "kmeans_model"
@@ -28,53 +33,60 @@ class ModelStore:
     def __init__(self, spark: SparkSession, data_dir: str, root: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
-        self.root = root or dataset_folder(spark, data_dir, "models")
+        if root is None:
+            loaded = ensure_warehouse(spark, data_dir).tables()["fact_sales"][0].rsplit("/", 1)[-1]
+            root = f"{dataset_folder(spark, data_dir, 'models')}/{loaded}"
+        self.root = root
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _exists(self, name: str) -> bool:
+    def _latest(self, name: str) -> str | None:
+        """Folder of the last complete save, or None."""
         try:
-            self.spark.read.parquet(f"{self.path(name)}/_done").count()
-            return True
-        except Exception:
-            return False
-
-    def _mark(self, name: str) -> None:
-        self.spark.createDataFrame([(name,)], "model string").write.mode("overwrite").parquet(
-            f"{self.path(name)}/_done")
-
-    def require(self, name: str) -> None:
-        if not self._exists(name):
+            saves = self.spark.read.schema("folder string").parquet(f"{self.path(name)}/_saves")
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+        return f"{self.path(name)}/{saves.agg(F.max('folder')).first()[0]}"
+
+    def _save(self, name: str, write: Callable[[str], None]) -> None:
+        folder = new_run_id()
+        write(f"{self.path(name)}/{folder}")
+        self.spark.createDataFrame([(folder,)], "folder string").coalesce(1).write.mode("append").parquet(
+            f"{self.path(name)}/_saves")
+
+    def require(self, name: str) -> str:
+        """Folder of the saved model; fails if there is none."""
+        folder = self._latest(name)
+        if folder is None:
             raise FileNotFoundError(f"model {name!r} has not been saved under {self.root}")
+        return folder
 
     # revenue forest
     def save_sales_model(self, model: RandomForestRegressionModel) -> None:
-        model.write().overwrite().save(f"{self.path(SALES_MODEL)}/forest")
-        self._mark(SALES_MODEL)
+        self._save(SALES_MODEL, model.save)
 
     def load_sales_model(self) -> RandomForestRegressionModel:
-        self.require(SALES_MODEL)
-        return RandomForestRegressionModel.load(f"{self.path(SALES_MODEL)}/forest")
+        return RandomForestRegressionModel.load(self.require(SALES_MODEL))
 
     def sales_model(self) -> RandomForestRegressionModel:
         """The saved revenue forest, fitted and saved first if needed."""
-        if not self._exists(SALES_MODEL):
+        if self._latest(SALES_MODEL) is None:
             wh = loaded_warehouse(self.spark, self.data_dir)
             self.save_sales_model(fit_revenue_model(revenue_training_rows(wh.fact_sales)))
         return self.load_sales_model()
 
     # segments
     def save_segmenter(self, name: str, seg: Segmenter) -> None:
-        seg.save(self.spark, f"{self.path(name)}/model")
-        self._mark(name)
+        self._save(name, lambda folder: seg.save(self.spark, folder))
 
     def load_segmenter(self, name: str) -> Segmenter:
-        self.require(name)
-        return Segmenter.load(self.spark, f"{self.path(name)}/model")
+        return Segmenter.load(self.spark, self.require(name))
 
     def segmenter(self, name: str) -> Segmenter:
-        if not self._exists(name):
+        if self._latest(name) is None:
             self.save_segmenter(name, Segmenter.fit(self.segment_points(name), "x", "y"))
         return self.load_segmenter(name)
 
@@ -91,15 +103,13 @@ class ModelStore:
 
     # fraud forest
     def save_fraud_model(self, model: isolation.IsolationForestModel) -> None:
-        model.save(self.spark, f"{self.path(FRAUD_MODEL)}/forest")
-        self._mark(FRAUD_MODEL)
+        self._save(FRAUD_MODEL, lambda folder: model.save(self.spark, folder))
 
     def load_fraud_model(self) -> isolation.IsolationForestModel:
-        self.require(FRAUD_MODEL)
-        return isolation.IsolationForestModel.load(self.spark, f"{self.path(FRAUD_MODEL)}/forest")
+        return isolation.IsolationForestModel.load(self.spark, self.require(FRAUD_MODEL))
 
     def fraud_model(self) -> isolation.IsolationForestModel:
-        if not self._exists(FRAUD_MODEL):
+        if self._latest(FRAUD_MODEL) is None:
             self.save_fraud_model(isolation.fit(fraud_training_values(self.spark, self.data_dir), "transaction_id"))
         return self.load_fraud_model()
 

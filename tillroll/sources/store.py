@@ -4,7 +4,8 @@ Each run writes its tables under a new folder. Nothing is visible until one
 append to the ``_log`` table names them; that append is the commit. A failed
 run therefore leaves the previous tables in place, and several tables are
 replaced together. Readers take, per table, the latest replacing entry plus
-the appends committed after it.
+the appends committed after it; the time of the commit decides, not the
+time at which a run began.
 """
 
 from __future__ import annotations
@@ -52,7 +53,7 @@ class TableStore:
 
     def tables(self) -> dict[str, list[str]]:
         """Current file folders of every committed table."""
-        entries = sorted(self._log(), key=lambda r: r.run_id)
+        entries = sorted(self._log(), key=lambda r: (r.committed_at, r.run_id))
         current: dict[str, list[str]] = {}
         for e in entries:
             if e.mode == "replace":
@@ -104,9 +105,10 @@ class TableStore:
             written = list(pool.map(write, work))
         rows = []
         counts: dict[str, int] = {}
+        committed_at = datetime.now(timezone.utc).replace(tzinfo=None)
         for mode, name, path, n in written:
             counts[name] = n
-            rows.append((run_id, name, mode, path, n, datetime.now(timezone.utc).replace(tzinfo=None)))
+            rows.append((run_id, name, mode, path, n, committed_at))
         if rows:
             self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1) \
                 .write.mode("append").parquet(self.log_path)
