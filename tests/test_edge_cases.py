@@ -312,3 +312,14 @@ def test_id_on_a_third_of_the_lines_is_a_duplicate_on_each(spark):
     assert len(found) == len(rows)
     for r in found:
         assert r.id_problem == ("null" if r.id is None else "duplicate" if r.id == 7 else None)
+
+
+def test_customer_recommendations_skip_what_was_bought(spark):
+    sales = spark.createDataFrame(
+        [("c1", "a"), ("c1", "a"), ("c1", "b"), ("c2", "d"), ("c3", "x")], "customer_id string, product_id string")
+    links = spark.createDataFrame(
+        [("a", "b", 0.9), ("a", "c", 0.25), ("a", "d", 0.5), ("b", "c", 0.25), ("b", "e", -0.5), ("d", "a", 0.1)],
+        "product_id string, recommended_product string, score double")
+    got = recommend.customer_recommendations(sales, links, n=3).collect()
+    assert sorted(tuple(r) for r in got) == [
+        ("c1", "c", 0.5, 1), ("c1", "d", 0.5, 2), ("c1", "e", -0.5, 3), ("c2", "a", 0.1, 1)]

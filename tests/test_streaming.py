@@ -174,3 +174,57 @@ def test_views_survive_compaction(spark, sf0001, monkeypatch):
     expected = kpis.revenue_over_time(handler.fact_sales(), handler.dim_date())
     assert _rows(streamed, ["order_date", "total_revenue"]) == _rows(expected, ["order_date", "total_revenue"])
     assert os.path.isdir(f"{root}/live/views/revenue_by_date/snap")
+
+
+def test_batches_that_arrive_in_pieces_are_decided_whole(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="tillroll-pieces-")
+    store = TableStore(spark, f"{root}/warehouse")
+    build_warehouse(spark, sf0001, store)
+    rows = spark.read.parquet(table_path(sf0001, "live_sales"))
+    landing = f"{root}/landing"
+    rows.where("batch_seq % 2 = 0").coalesce(1).write.parquet(landing)
+    waiting = stream_jobs.ingest_sales(spark, sf0001, root, source=landing, ended=False)
+    assert waiting.facts() is None or waiting.facts().isEmpty()
+    # the stream stops here and resumes with the other half, some of it delivered twice
+    for _ in range(2):
+        rows.where("batch_seq % 2 = 1").coalesce(1).write.mode("append").parquet(landing)
+    done = stream_jobs.ingest_sales(spark, sf0001, root, source=landing, max_files=1)
+    got = done.batch_ranges().collect()
+    expected = {r.batch_id: (r.rows, r.accepted) for r in queries.live_batch_check(spark, sf0001).collect()}
+    assert {r.batch_id: (r.rows, r.accepted) for r in got} == expected
+    assert len(set(a for _, a in expected.values())) == 2 or all(a for _, a in expected.values())
+    ranges = sorted((r.first_sale_id, r.last_sale_id, r.rows) for r in got if r.accepted)
+    assert all(last - first + 1 == n for first, last, n in ranges)
+    assert all(a[1] + 1 == b[0] for a, b in zip(ranges, ranges[1:]))
+    assert ranges[0][0] == store.read("fact_sales").agg(F.max("sale_id")).first()[0] + 1
+    assert all(r.first_sale_id is None for r in got if not r.accepted)
+
+
+def test_incomplete_batch_is_decided_at_the_end_and_bad_late_row_rejects_it(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="tillroll-partial-")
+    build_warehouse(spark, sf0001, TableStore(spark, f"{root}/warehouse"))
+    good = {r.batch_id for r in queries.live_batch_check(spark, sf0001).where("accepted").limit(2).collect()}
+    rows = spark.read.parquet(table_path(sf0001, "live_sales")).where(F.col("batch_id").isin(*good)).dropDuplicates()
+    bad = min(good)
+    # made up for the test: the last row of one batch names a product that does not exist
+    unknown = F.when((F.col("batch_id") == bad) & (F.col("batch_seq") == 7), "P9999999").otherwise(F.col("product_id"))
+    rows = rows.withColumn("product_id", unknown)
+    landing = f"{root}/landing"
+    for part in ("batch_seq < 5", "batch_seq BETWEEN 5 AND 7"):  # fewer rows than a whole batch
+        rows.where(part).coalesce(1).write.mode("append").parquet(landing)
+    done = stream_jobs.ingest_sales(spark, sf0001, root, source=landing, max_files=1)
+    assert {r.batch_id: r.accepted for r in done.batch_ranges().collect()} == {b: b != bad for b in good}
+    assert {r.batch_id for r in done.facts().collect()} == good - {bad}
+
+
+def test_daily_frauds_count_repeats_once_and_show_open_days(spark):
+    import datetime as dt
+    from decimal import Decimal
+    folder = tempfile.mkdtemp(prefix="tillroll-open-day-")
+    # made-up payments: one day with an exact repeat, and a later day that is still open
+    first = (1, "C1", Decimal("10.00"), "credit_card", dt.datetime(2025, 1, 1, 10), 1, dt.datetime(2025, 1, 1, 10))
+    last = (2, "C1", Decimal("10.00"), "credit_card", dt.datetime(2025, 1, 5, 10), 1, dt.datetime(2025, 1, 5, 10))
+    spark.createDataFrame([first, first, last], schemas.PAYMENTS_FEED).write.parquet(f"{folder}/in")
+    stream = table_stream(spark, f"{folder}/in", schemas.PAYMENTS_FEED)
+    got = scoring.run_daily_frauds(stream, f"{folder}/out", f"{folder}/checkpoint").collect()
+    assert {r.txn_date: r.fraud_count for r in got} == {dt.date(2025, 1, 1): 1, dt.date(2025, 1, 5): 1}

@@ -25,6 +25,42 @@ def fraud_over_time(transactions: DataFrame) -> DataFrame:
             .agg(F.count_if(F.col("is_fraud") == 1).cast("bigint").alias("fraud_count")))
 
 
+def daily_series(revenue: DataFrame, frauds: DataFrame) -> DataFrame:
+    """Revenue and frauds per day on one time axis, in date order, with revenue to date.
+
+    Both inputs hold one row per day, so one window over them stays small.
+    """
+    axis = Window.orderBy("day")
+    return (revenue.withColumnRenamed("order_date", "day")
+            .join(frauds.withColumnRenamed("txn_date", "day"), "day", "full")
+            .select(F.row_number().over(axis).cast("int").alias("position"), "day", "total_revenue", "fraud_count",
+                    F.sum(F.coalesce("total_revenue", F.lit(0))).over(axis.rowsBetween(Window.unboundedPreceding, 0))
+                    .cast(SUM_MONEY).alias("revenue_to_date"))
+            .orderBy("position"))
+
+
+def sales_cube(sales: DataFrame, dates: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
+    """Revenue, units, sales and customers by month, category and region, with all subtotals.
+
+    The flags tell a subtotal from a group whose category or region is null.
+    Facts are summed per customer before the cube multiplies them, so a busy
+    month is combined map-side and never meets in one task.
+    """
+    by = {"by_month": "month", "by_category": "category", "by_region": "region"}
+    rows = (sales.join(dates.select("date_id", F.trunc("order_date", "month").alias("month")), "date_id")
+            .join(products.select("product_id", "category"), "product_id")
+            .join(stores.select("store_id", "region"), "store_id")
+            .groupBy(*by.values(), "customer_id")
+            .agg(F.sum("revenue").alias("revenue"), F.sum("quantity").alias("quantity"), F.count(F.lit(1)).alias("n")))
+    return rows.cube(*by.values()).agg(
+        *[(F.grouping(c) == 0).alias(flag) for flag, c in by.items()],
+        F.sum("revenue").cast(SUM_MONEY).alias("total_revenue"),
+        F.sum("quantity").cast("bigint").alias("total_quantity"),
+        F.sum("n").cast("bigint").alias("sales"),
+        F.countDistinct("customer_id").alias("customers"),
+    ).select(*by, *by.values(), "total_revenue", "total_quantity", "sales", "customers")
+
+
 def product_revenue(sales: DataFrame) -> DataFrame:
     return sales.groupBy("product_id").agg(F.sum("revenue").cast(SUM_MONEY).alias("total_revenue"))
 

@@ -119,6 +119,15 @@ def fraud_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.fraud_over_time(loaded_warehouse(spark, data_dir).fact_transactions)
 
 
+def daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kpis.daily_series(revenue_over_time(spark, data_dir), fraud_over_time(spark, data_dir))
+
+
+def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = loaded_warehouse(spark, data_dir)
+    return kpis.sales_cube(wh.fact_sales, wh.dim_date, wh.dim_product, wh.dim_store)
+
+
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.top_products(loaded_warehouse(spark, data_dir).fact_sales)
 
@@ -213,6 +222,11 @@ def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.read("product_recommendations")
 
 
+def customer_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    sales = loaded_warehouse(spark, data_dir).fact_sales
+    return recommend.customer_recommendations(sales, product_recommendations(spark, data_dir))
+
+
 def similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = quality.distinct_line_columns(feeds.sales_feed_text(spark, data_dir),
                                           ["customer_id", "product_id", "quantity"]).where(

@@ -352,3 +352,21 @@ SELECT CAST(transaction_time AS DATE) AS txn_date,
        CAST(count(*) FILTER (WHERE is_fraud = 1) AS BIGINT) AS fraud_count
 FROM all_pay GROUP BY 1
 """
+
+DAILY_SERIES_SQL = f"""WITH revenue AS ({REVENUE_OVER_TIME_SQL}), frauds AS ({FRAUD_OVER_TIME_SQL}),
+axis AS (SELECT coalesce(order_date, txn_date) AS day, total_revenue, fraud_count
+         FROM revenue FULL JOIN frauds ON order_date = txn_date)
+SELECT CAST(row_number() OVER (ORDER BY day) AS INTEGER) AS position, day, total_revenue, fraud_count,
+       CAST(sum(coalesce(total_revenue, 0)) OVER (ORDER BY day) AS DECIMAL(20,2)) AS revenue_to_date
+FROM axis
+"""
+
+SALES_CUBE_SQL = f"""WITH f AS ({FACT_SALES_SQL}), d AS ({DIM_DATE_SQL}), p AS ({DIM_PRODUCT_SQL}), s AS ({DIM_STORE_SQL}),
+r AS (SELECT CAST(date_trunc('month', d.order_date) AS DATE) AS month, p.category, s.region,
+             f.revenue, f.quantity, f.customer_id
+      FROM f JOIN d USING (date_id) JOIN p USING (product_id) JOIN s USING (store_id))
+SELECT grouping(month) = 0 AS by_month, grouping(category) = 0 AS by_category, grouping(region) = 0 AS by_region,
+       month, category, region, CAST(sum(revenue) AS DECIMAL(20,2)) AS total_revenue,
+       CAST(sum(quantity) AS BIGINT) AS total_quantity, count(*) AS sales, count(DISTINCT customer_id) AS customers
+FROM r GROUP BY CUBE (month, category, region)
+"""

@@ -32,14 +32,19 @@ def _loaded_store(spark: SparkSession, data_dir: str, root: str) -> TableStore:
 
 
 def ingest_sales(spark: SparkSession, data_dir: str, root: str,
-                 source: str | None = None, max_files: int | None = None) -> live.LiveSalesIngest:
-    """Run the live-sales ingest over the available input; the warehouse must be in ``root``."""
+                 source: str | None = None, max_files: int | None = None, ended: bool = True) -> live.LiveSalesIngest:
+    """Run the live-sales ingest over the available input; the warehouse must be in ``root``.
+
+    With ``ended`` false more input will follow, so incomplete batches wait for it.
+    """
     store = TableStore(spark, f"{root}/warehouse")
     handler = live.LiveSalesIngest(store, f"{root}/live")
     stream = live.deduplicated(
         table_stream(spark, source or table_path(data_dir, "live_sales"), schemas.LIVE_SALES, max_files),
         ["batch_id", "batch_seq"])
     live.run_available(stream, handler, f"{root}/checkpoints/live_sales")
+    if ended:
+        handler.finish()
     return handler
 
 
@@ -75,6 +80,13 @@ def stream_ingest_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts if facts is not None else _empty(spark, SALES_INGEST_DDL)
 
 
+def ingest_split_batches(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
+    """Ingest the live sales in folder ``source`` one file at a time; decisions and id ranges per batch."""
+    root = _run_folder(spark, data_dir, "split_batches")
+    _loaded_store(spark, data_dir, root)
+    return ingest_sales(spark, data_dir, root, source, max_files=1).batch_ranges()
+
+
 def stream_ingest_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     root = _run_folder(spark, data_dir, "ingest_payments")
     _loaded_store(spark, data_dir, root)
@@ -160,10 +172,10 @@ def stream_score_live_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_fraud_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled frauds per day, without payments that came after their day had closed; open days as they stand."""
     root = _run_folder(spark, data_dir, "fraud_watermarked")
     payments = table_stream(spark, table_path(data_dir, "payments_feed"), schemas.PAYMENTS_FEED)
-    scoring.run_to_files(scoring.daily_frauds_with_lateness(payments), f"{root}/out", f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/out")
+    return scoring.run_daily_frauds(payments, f"{root}/out", f"{root}/checkpoint")
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

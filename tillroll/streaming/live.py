@@ -23,7 +23,7 @@ from tillroll.operators.ids import number_rows
 from tillroll.sources.store import TableStore
 
 
-def _write_epoch(df: DataFrame, path: str, epoch: int) -> None:
+def write_epoch(df: DataFrame, path: str, epoch: int) -> None:
     (df.withColumn("epoch", F.lit(epoch).cast("long")).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(path))
 
@@ -61,6 +61,8 @@ def add_nullable(a: Column, b: Column) -> Column:
 
 # Epochs between compactions of a view's change log into a snapshot.
 COMPACT_EVERY = 32
+# Rows that the live source puts into one sales batch.
+BATCH_ROWS = 10
 
 
 class KeyedTotals:
@@ -96,11 +98,11 @@ class KeyedTotals:
             delta = (delta.join(p, self.keys, "left")
                      .select(*self.keys, *[add_nullable(F.col(c), F.col(f"p_{c}")).cast(types[c]).alias(c)
                                            for c in self.sums]))
-        _write_epoch(delta, f"{self.path}/log", epoch)
-        state = self._state(spark, epoch + 1) if (epoch + 1) % COMPACT_EVERY == 0 else None
+        write_epoch(delta, f"{self.path}/log", epoch)
+        state = self._state(spark, epoch + 1) if epoch and epoch % COMPACT_EVERY == 0 else None
         if state is not None:
-            _write_epoch(latest_per_key(state, self.keys), f"{self.path}/snap", epoch)
-            _write_epoch(spark.range(1).select(F.lit(True).alias("done")), f"{self.path}/snaps", epoch)
+            write_epoch(latest_per_key(state, self.keys), f"{self.path}/snap", epoch)
+            write_epoch(spark.range(1).select(F.lit(True).alias("done")), f"{self.path}/snaps", epoch)
 
     def current(self, spark: SparkSession) -> DataFrame | None:
         state = self._state(spark, None)
@@ -124,11 +126,17 @@ class LiveSalesIngest:
     are known. Outputs under ``root``: ``facts`` (appended sale rows with
     batch_id, batch_seq and order_date), ``dates`` (dim_date extensions),
     ``batches`` (per-batch decisions) and the running ``views``.
+
+    A batch is decided as a whole once ``batch_rows`` of its rows have
+    arrived. Until then its rows are kept in ``waiting``; ``finish`` decides
+    what is left when the input has ended. Micro-batch n of the stream is
+    epoch 2n, which leaves an epoch of its own for ``finish``.
     """
 
-    def __init__(self, store: TableStore, root: str):
+    def __init__(self, store: TableStore, root: str, batch_rows: int = BATCH_ROWS):
         self.store = store
         self.root = root.rstrip("/")
+        self.batch_rows = batch_rows
         self.views = {
             "revenue_by_date": KeyedTotals(f"{self.root}/views/revenue_by_date", ["order_date"],
                                            {"total_revenue": F.sum("revenue").cast("decimal(20,2)")}),
@@ -171,11 +179,42 @@ class LiveSalesIngest:
                    .drop("was_rejected"))
         return now
 
-    def __call__(self, batch: DataFrame, epoch: int) -> None:
+    def waiting(self, before: int | None = None) -> tuple[int, DataFrame] | None:
+        """The last epoch that left rows of incomplete batches behind, and those still undecided."""
+        held = read_epochs(self.store.spark, self.path("waiting"), before)
+        last = None if held is None else held.agg(F.max("epoch")).first()[0]
+        if last is None:
+            return None
+        rows = held.where(F.col("epoch") == last).drop("epoch")
+        decided = read_epochs(self.store.spark, self.path("batches"), before)
+        return last, rows if decided is None else rows.join(decided, "batch_id", "left_anti")
+
+    def __call__(self, batch: DataFrame, number: int) -> None:
+        epoch = 2 * number
+        left = self.waiting(epoch)
+        rows = (batch if left is None else batch.unionByName(left[1])).persist()
+        try:
+            ready = rows.groupBy("batch_id").count().where(F.col("count") >= self.batch_rows).select("batch_id")
+            decided = read_epochs(self.store.spark, self.path("batches"), epoch)
+            if decided is not None:  # rows that come after their batch was decided do not wait
+                ready = ready.unionByName(decided.select("batch_id"))
+            write_epoch(rows.join(ready, "batch_id", "left_anti"), self.path("waiting"), epoch)
+            self._append(rows.join(ready, "batch_id", "left_semi"), epoch)
+        finally:
+            rows.unpersist()
+
+    def finish(self) -> None:
+        """Decide the batches that are still incomplete now that the input has ended."""
+        left = self.waiting()
+        if left is not None and not left[1].isEmpty():
+            self._append(left[1], left[0] + 1)
+
+    def _append(self, batch: DataFrame, epoch: int) -> None:
+        """Decide all batches in ``batch`` and append the accepted ones."""
         rows = batch.persist()
         try:
             decisions = self.decisions(rows, epoch).persist()
-            _write_epoch(decisions, self.path("batches"), epoch)
+            write_epoch(decisions, self.path("batches"), epoch)
             dates = self.dates_before(epoch)
             top = dates.agg(F.coalesce(F.max("date_id"), F.lit(0))).first()[0]
             new_dates = (rows.select("order_date").distinct()
@@ -183,16 +222,16 @@ class LiveSalesIngest:
                          .withColumn("r", F.dense_rank().over(Window.orderBy("order_date")))
                          .select((F.lit(top) + F.col("r")).cast("int").alias("date_id"), "order_date",
                                  *calendar_parts(F.col("order_date"))))
-            _write_epoch(new_dates, self.path("dates"), epoch)
+            write_epoch(new_dates, self.path("dates"), epoch)
             all_dates = dates.unionByName(epoch_rows(self.path("dates"), epoch, new_dates))
             accepted = rows.join(decisions.where("accepted").select("batch_id"), "batch_id", "left_semi")
             numbered = number_rows(accepted, ["batch_id", "batch_seq"], self.next_sale_id(epoch), "sale_id")
             facts = numbered.join(all_dates.select("order_date", "date_id"), "order_date").select(
                 "batch_id", "batch_seq", "sale_id", "order_date", "date_id", "product_id", "customer_id",
                 "store_id", "quantity", "revenue", "discount")
-            _write_epoch(facts, self.path("facts"), epoch)
+            write_epoch(facts, self.path("facts"), epoch)
             written = epoch_rows(self.path("facts"), epoch, facts)
-            _write_epoch(written.agg(F.max("sale_id").alias("max_sale_id")), self.path("summary"), epoch)
+            write_epoch(written.agg(F.max("sale_id").alias("max_sale_id")), self.path("summary"), epoch)
             for view in self.views.values():
                 view.update(written, epoch)
             decisions.unpersist()
@@ -203,6 +242,16 @@ class LiveSalesIngest:
         done = read_epochs(self.store.spark, self.path("facts"))
         return None if done is None else done.drop("epoch")
 
+    def batch_ranges(self) -> DataFrame:
+        """Per batch its rows, whether it was accepted, and the sale ids it got."""
+        batches = read_epochs(self.store.spark, self.path("batches")).groupBy("batch_id").agg(
+            F.sum("rows").cast("int").alias("rows"), F.bool_and("accepted").alias("accepted"))
+        ids = self.facts()
+        if ids is None:
+            return batches.withColumns({c: F.lit(None).cast("bigint") for c in ("first_sale_id", "last_sale_id")})
+        ranges = ids.groupBy("batch_id").agg(F.min("sale_id").alias("first_sale_id"), F.max("sale_id").alias("last_sale_id"))
+        return batches.join(ranges, "batch_id", "left")
+
     def fact_sales(self) -> DataFrame:
         """The sales fact as it stands: loaded facts plus every committed live append."""
         base = self.store.read("fact_sales")
@@ -240,9 +289,9 @@ class LivePaymentsIngest:
                                "transaction_id")
         facts = numbered.select("batch_id", "batch_seq", "transaction_id", "customer_id", "amount",
                                 "payment_method", "transaction_time", "is_fraud")
-        _write_epoch(facts, f"{self.root}/facts", epoch)
+        write_epoch(facts, f"{self.root}/facts", epoch)
         written = epoch_rows(f"{self.root}/facts", epoch, facts)
-        _write_epoch(written.agg(F.max("transaction_id").alias("max_transaction_id")),
+        write_epoch(written.agg(F.max("transaction_id").alias("max_transaction_id")),
                      f"{self.root}/summary", epoch)
         self.fraud_by_day.update(written.withColumn("txn_date", F.to_date("transaction_time")), epoch)
 
@@ -251,9 +300,9 @@ class LivePaymentsIngest:
         return None if done is None else done.drop("epoch")
 
 
-def run_available(stream: DataFrame, handler, checkpoint: str) -> None:
+def run_available(stream: DataFrame, handler, checkpoint: str, mode: str = "append") -> None:
     """Process everything available now, micro-batch by micro-batch, then stop."""
-    q = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    q = (stream.writeStream.foreachBatch(handler).outputMode(mode).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.isolation import IsolationForestModel
 from tillroll.operators.models import predict_revenue
+from tillroll.streaming import live
 
 
 def score_requests(requests: DataFrame, sales_model: RandomForestRegressionModel,
@@ -56,16 +57,34 @@ def daily_frauds_with_lateness(payments: DataFrame, lateness: str = "1 day") ->
     """Labelled frauds per day; payments arriving after their day closed are dropped.
 
     A day closes when the latest transaction time seen passes its end by more
-    than ``lateness``; its count is then final and emitted once (append mode).
+    than ``lateness``; its count is then final. Exact repeats of a payment
+    count once; they are remembered until its day closes.
     """
     day_end = F.date_add(F.to_date("transaction_time"), 1).cast("timestamp")
     return (payments.withColumn("day_end", day_end)
             .withWatermark("day_end", lateness)
+            .dropDuplicates()
             .groupBy("day_end")
             .agg(F.count_if(F.col("is_fraud") == 1).cast("bigint").alias("fraud_count"))
             .select(F.date_sub(F.to_date("day_end"), 1).alias("txn_date"), "fraud_count"))
 
 
+def run_daily_frauds(payments: DataFrame, path: str, checkpoint: str) -> DataFrame:
+    """Run ``daily_frauds_with_lateness`` over everything available now.
+
+    Each micro-batch writes the days it changed under ``path``, so the result
+    holds the latest count of every day, the ones still open included.
+    """
+    def write(days: DataFrame, epoch: int) -> None:
+        live.write_epoch(days, path, epoch)
+
+    live.run_available(daily_frauds_with_lateness(payments), write, checkpoint, mode="update")
+    written = live.read_epochs(payments.sparkSession, path)
+    if written is None:
+        return payments.sparkSession.createDataFrame([], "txn_date date, fraud_count bigint")
+    return live.latest_per_key(written, ["txn_date"])
+
+
 def run_to_files(stream: DataFrame, path: str, checkpoint: str, mode: str = "append") -> None:
     """Write everything available now to Parquet files under ``path``, then stop."""
     q = (stream.writeStream.format("parquet").outputMode(mode).option("path", path)
