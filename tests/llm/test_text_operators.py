@@ -168,6 +168,19 @@ def test_leaks_are_found_in_edited_copies_and_nowhere_else(spark):
     assert decontaminate.benchmark_leaks(docs.limit(0), benchmark).count() == 0
 
 
+@pytest.mark.parametrize("every", [4, 5])
+def test_leaks_are_found_when_most_word_sequences_are_broken(spark, every):
+    rng = random.Random(every)
+    items = [[f"w{rng.randrange(3000)}" for _ in range(40)] for _ in range(5)]
+    edited = [[w if i % every else "changed" for i, w in enumerate(t)] for t in items]
+    rows = [(i, " ".join(["before"] * 30 + t + ["after"] * 30)) for i, t in enumerate(edited)]
+    rows += [(10 + i, " ".join(t)) for i, t in enumerate(items)]  # exact copies elsewhere
+    docs = spark.createDataFrame(rows, DOCS)
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id bigint, text string")
+    found = decontaminate.benchmark_leaks(docs, benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == sorted((d + i, i) for i in range(5) for d in (0, 10))
+
+
 def test_alignment_against_the_textbook_recurrence():
     rng = np.random.default_rng(2)
     for _ in range(40):

@@ -1,10 +1,13 @@
 """Find training texts that contain benchmark items, edited copies included.
 
-Word sequences of the benchmark are looked up in every document and counted
-over the whole corpus. The rarer half of each item's sequences are its seeds;
-common phrases start no comparison. Where a seed occurs in a document, the
-passage around it is aligned with the item by the Smith-Waterman algorithm,
+A document is aligned with benchmark items by the Smith-Waterman algorithm,
 which allows for words that were replaced, added or left out.
+
+Only alignments that cannot succeed are skipped. Two matches in a row are
+either two successive words in both texts, or an edit between them costs a
+point. So an alignment scores at most one more than the item's words and its
+pairs of successive words that the document holds. No pair is left out for
+being common.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import partial, reduce
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -21,8 +25,8 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.staging import staged
 
-GRAM = 3
-MATCH, MISMATCH, GAP = 2, -1, -1
+MIN_WORDS = 3  # shorter items are everyday phrases
+MATCH, MISMATCH, GAP = 2, -1, -1  # the bounds below rely on these
 MIN_SCORE = 0.6  # of what the whole item would score against itself
 ITEM_BYTES = 16 << 20  # benchmark text that is broadcast at once; more is taken in several passes
 
@@ -30,26 +34,26 @@ WORDS = re.compile(r"\w+").findall
 
 
 class Items(NamedTuple):
-    """A slice of the benchmark: word numbers, its items as such numbers, and their word sequences.
+    """A slice of the benchmark: word numbers, its items as such numbers, and their pairs of successive words.
 
-    ``grams`` are the distinct sequences in sorted order; ``where`` lists item
-    and position of every occurrence, from ``first[g]`` to ``first[g + 1]``.
+    The words of item ``i`` are ``words[begin[i]:begin[i + 1]]``. ``pairs`` are
+    the distinct pairs in sorted order; ``holders`` names the item of every
+    occurrence, from ``first[p]`` to ``first[p + 1]``.
     """
 
     number: dict[str, int]
     ids: list
-    words: list[np.ndarray]
-    grams: np.ndarray
+    words: np.ndarray
+    begin: np.ndarray
+    pairs: np.ndarray
     first: np.ndarray
-    where: np.ndarray
+    holders: np.ndarray
 
 
-def _grams(codes: np.ndarray) -> np.ndarray:
-    """A hash from 0 up for each run of ``GRAM`` known words, -1 where one is unknown."""
-    n = max(0, len(codes) - GRAM + 1)
-    runs = [codes[i : i + n].astype(np.int64) for i in range(GRAM)]
-    hashes = reduce(lambda key, run: key * 0x1E3779B97F4A7C15 + run, runs) & 0x7FFFFFFFFFFFFFFF
-    return np.where(np.min(runs, axis=0) < 0, -1, hashes)
+def _pairs(codes: np.ndarray, size: int) -> np.ndarray:
+    """A number from 0 up for each two successive words of ``size`` known ones, -1 where one is unknown."""
+    a, b = codes[:-1].astype(np.int64), codes[1:]
+    return np.where((a < 0) | (b < 0), -1, a * size + b)
 
 
 def read_items(rows: list[tuple]) -> Items:
@@ -57,41 +61,45 @@ def read_items(rows: list[tuple]) -> Items:
     texts = [WORDS((text or "").lower()) for _, text in rows]
     number = {w: i for i, w in enumerate(sorted({w for words in texts for w in words}))}
     words = [np.array([number[w] for w in t], np.int32) for t in texts]
-    keys = [_grams(w) for w in words]
-    where = np.array([(i, p) for i, k in enumerate(keys) for p in range(len(k))], np.int64).reshape(-1, 2)
+    keys = [_pairs(w if len(w) >= MIN_WORDS else w[:0], len(number)) for w in words]
     flat = np.concatenate([np.empty(0, np.int64), *keys])
     order = np.argsort(flat, kind="stable")
-    grams, first = np.unique(flat[order], return_index=True)
-    return Items(number, [i for i, _ in rows], words, grams, np.r_[first, len(flat)], where[order])
-
-
-def _found(items: Items, codes: np.ndarray, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Positions in a document and numbers of the benchmark's word sequences there."""
-    keys = _grams(codes)
-    at = np.minimum(np.searchsorted(items.grams, keys), len(items.grams) - 1)
-    hit = (keys >= 0) & (items.grams[at] == keys)
-    if wanted is not None:
-        hit &= wanted[at]
-    places = np.flatnonzero(hit)
-    return places, at[places]
-
-
-def _scan(batches: Iterator[pa.RecordBatch], items: Items) -> Iterator[pa.RecordBatch]:
-    """Number the words of every document that has a word sequence in common with the benchmark."""
-    for batch in batches:
-        docs, codes, grams = [], [], []
-        for i in range(batch.num_rows):
-            words = WORDS((batch.column(1)[i].as_py() or "").lower())
-            code = np.fromiter((items.number.get(w, -1) for w in words), np.int32, len(words))
-            _, found = _found(items, code)
-            if len(found):
-                docs.append(i)
-                codes.append(code.tobytes())
-                grams.append(np.unique(found))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0).take(pa.array(docs, pa.int64())), pa.array(codes, pa.binary()), pa.array(grams, pa.list_(pa.int64()))],
-            ["doc_id", "codes", "grams"],
-        )
+    pairs, first = np.unique(flat[order], return_index=True)
+    holders = np.repeat(np.arange(len(keys)), [len(k) for k in keys])[order]
+    begin = np.cumsum([0, *map(len, words)])
+    return Items(number, [i for i, _ in rows], np.concatenate([np.empty(0, np.int32), *words]), begin, pairs, np.r_[first, len(flat)], holders)
+
+
+def _ranges(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers from each ``first`` up to its ``last``, and which of the ranges they are from."""
+    size = last - first
+    which = np.repeat(np.arange(len(size)), size)
+    return np.arange(len(which)) + (first - np.cumsum(size) + size)[which], which
+
+
+def _candidates(items: Items, codes: np.ndarray, pairs: np.ndarray, need: np.ndarray) -> np.ndarray:
+    """Items of which a document holds enough words and pairs to score ``need``."""
+    keys = np.unique(pairs[pairs >= 0])
+    at = np.minimum(np.searchsorted(items.pairs, keys), len(items.pairs) - 1)
+    shared = at[items.pairs[at] == keys]
+    found, held = np.unique(items.holders[_ranges(items.first[shared], items.first[shared + 1])[0]], return_counts=True)
+    seen = np.zeros(len(items.number) + 1, bool)  # the last place is that of unknown words, -1
+    seen[codes] = True
+    seen[-1] = False
+    place, which = _ranges(items.begin[found], items.begin[found + 1])
+    return found[np.bincount(which, seen[items.words[place]], len(found)) + held + 1 >= need[found]]
+
+
+def _passages(words: np.ndarray, codes: np.ndarray, pairs: np.ndarray, need: float, size: int) -> list[tuple[int, int]]:
+    """Stretches of a document that hold every alignment with ``words`` that scores ``need``."""
+    held = np.isin(codes, words).astype(np.int64)
+    held[1:] += (pairs >= 0) & np.isin(pairs, _pairs(words, size))
+    # an added word costs a point, so no alignment that is any longer scores enough
+    width = min(len(codes), len(words) + int(MATCH * len(words) - need))
+    total = np.r_[0, np.cumsum(held)]
+    starts = np.flatnonzero(total[width:] - total[: len(total) - width] + 1 >= need)
+    parts = np.split(starts, np.flatnonzero(np.diff(starts) > width) + 1) if len(starts) else []
+    return [(int(p[0]), int(p[-1]) + width) for p in parts]
 
 
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
@@ -109,35 +117,35 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
-def _align_seeds(batches: Iterator[pa.RecordBatch], items: Items, seeds: np.ndarray, least: float) -> Iterator[pa.RecordBatch]:
-    """Align each document with the items whose seeds it has, around those seeds."""
+def _best(words: np.ndarray, codes: np.ndarray, passages: list[tuple[int, int]]) -> tuple[int, int, int]:
+    """Score, begin and end of the best alignment in these stretches of a document."""
+    best = (0, 0, 0)
+    for low, high in passages:
+        score, end = align(words, codes[low:high])
+        if score > best[0]:
+            best = (score, low, low + end)
+    score, low, end = best
+    _, back = align(words[::-1], codes[low:end][::-1])
+    return score, end - back, end
+
+
+def _search(batches: Iterator[pa.RecordBatch], items: Items, least: float) -> Iterator[pa.RecordBatch]:
+    """Align each document with the items that it may contain."""
+    need = least * MATCH * np.diff(items.begin)
     for batch in batches:
         out = []
         for i in range(batch.num_rows):
-            codes = np.frombuffer(batch.column(1)[i].as_buffer(), np.int32)
-            places, grams = _found(items, codes, seeds)
-            count = items.first[grams + 1] - items.first[grams]
-            nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-            item, position = items.where[np.repeat(items.first[grams], count) + nth].T
-            begin = np.repeat(places, count) - position
-            for which in np.unique(item):
-                words = items.words[which]
-                # the item would start near these places; overlapping passages are aligned as one
-                starts = np.unique(begin[item == which])
-                breaks = np.flatnonzero(np.diff(starts) > 2 * len(words)) + 1
-                best = (0, 0, 0)
-                for group in np.split(starts, breaks):
-                    low, high = max(0, group[0] - len(words)), min(len(codes), group[-1] + 2 * len(words))
-                    score, end = align(words, codes[low:high])
-                    if score > best[0]:
-                        best = (score, low, low + end)
-                score, low, end = best
-                if score >= least * MATCH * len(words):
-                    _, back = align(words[::-1], codes[low:end][::-1])
-                    out.append((batch.column(0)[i], which, score / (MATCH * len(words)), end - back, end))
+            text = WORDS((batch.column(1)[i].as_py() or "").lower())
+            codes = np.fromiter(map(items.number.get, text, repeat(-1)), np.int32, len(text))
+            pairs = _pairs(codes, len(items.number))
+            for which in _candidates(items, codes, pairs, need):
+                words = items.words[items.begin[which] : items.begin[which + 1]]
+                score, low, high = _best(words, codes, _passages(words, codes, pairs, need[which], len(items.number)))
+                if score >= need[which]:
+                    out.append((batch.column(0)[i].as_py(), which, score / (MATCH * len(words)), low, high))
         doc, which, score, low, high = zip(*out) if out else ((),) * 5
         yield pa.RecordBatch.from_arrays(
-            [pa.array([d.as_py() for d in doc], pa.int64()), pa.array(which, pa.int32()), pa.array(score, pa.float64()),
+            [pa.array(doc, pa.int64()), pa.array(which, pa.int32()), pa.array(score, pa.float64()),
              pa.array(low, pa.int64()), pa.array(high, pa.int64())],
             ["doc_id", "nth", "score", "first_word", "last_word"],
         )
@@ -159,7 +167,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least: float = MIN_SC
     for n in range(passes):
         own = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == n)
         items = read_items([tuple(r) for r in own.select("item_id", "text").collect()])
-        if len(items.grams):
+        if len(items.pairs):
             leaks.append(_leaks_of(docs, items, least, own.select("item_id").schema[0].dataType.simpleString()))
     if not leaks:
         return docs.sparkSession.createDataFrame([], "doc_id bigint, item_id bigint, score double, first_word bigint, last_word bigint")
@@ -167,21 +175,11 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least: float = MIN_SC
 
 
 def _leaks_of(docs: DataFrame, items: Items, least: float, kind: str) -> DataFrame:
-    scanned = staged(
-        docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(partial(_scan, items=items), "doc_id bigint, codes binary, grams array<bigint>"),
-        "scanned",
-    )
-    counts = np.zeros(len(items.grams), np.int64)
-    for row in scanned.select(F.explode("grams").alias("gram")).groupBy("gram").count().collect():
-        counts[row["gram"]] = row["count"]  # a row for each word sequence of the benchmark at most
-    seeds = np.zeros(len(items.grams), bool)
-    gram = np.repeat(np.arange(len(items.grams)), np.diff(items.first))
-    for which in range(len(items.ids)):
-        own = np.unique(gram[items.where[:, 0] == which])
-        seeds[own[np.argsort(counts[own], kind="stable")[: -(-len(own) // 2)]]] = True
-    found = scanned.select("doc_id", "codes").mapInArrow(
-        partial(_align_seeds, items=items, seeds=seeds, least=least),
-        "doc_id bigint, nth int, score double, first_word bigint, last_word bigint",
+    found = staged(
+        docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
+            partial(_search, items=items, least=least), "doc_id bigint, nth int, score double, first_word bigint, last_word bigint"
+        ),
+        "leaks",
     )
     names = docs.sparkSession.createDataFrame(list(enumerate(items.ids)), f"nth int, item_id {kind}")
     return found.join(F.broadcast(names), "nth").select("doc_id", "item_id", "score", "first_word", "last_word")
