@@ -181,6 +181,15 @@ def test_leaks_are_found_when_most_word_sequences_are_broken(spark, every):
     assert sorted((r.doc_id, r.item_id) for r in found) == sorted((d + i, i) for i in range(5) for d in (0, 10))
 
 
+def test_excerpts_of_long_items_are_leaks(spark):
+    rng = random.Random(8)
+    item = [f"w{rng.randrange(3000)}" for _ in range(500)]
+    rows = [(n, " ".join(["before"] * 20 + item[103 : 103 + n] + ["after"] * 20)) for n in (20, 60, 290, 397)]
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id bigint, text string")
+    found = decontaminate.benchmark_leaks(spark.createDataFrame(rows, DOCS), benchmark).collect()
+    assert sorted((r.doc_id, r.score, r.first_word, r.last_word) for r in found) == [(n, n / 500, 20, 20 + n) for n in (60, 290, 397)]
+
+
 def test_alignment_against_the_textbook_recurrence():
     rng = np.random.default_rng(2)
     for _ in range(40):

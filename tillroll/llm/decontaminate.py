@@ -8,6 +8,8 @@ either two successive words in both texts, or an edit between them costs a
 point. So an alignment scores at most one more than the item's words and its
 pairs of successive words that the document holds. No pair is left out for
 being common.
+
+Of a long item a part is a leak too: its excerpts are looked for like items.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ from tillroll.llm.staging import staged
 MIN_WORDS = 3  # shorter items are everyday phrases
 MATCH, MISMATCH, GAP = 2, -1, -1  # the bounds below rely on these
 MIN_SCORE = 0.6  # of what the whole item would score against itself
+EXCERPT, EXCERPT_SCORE = 50, 0.8  # words of a long item that count as a leak on their own, and how well they must align
 ITEM_BYTES = 16 << 20  # benchmark text that is broadcast at once; more is taken in several passes
 
 WORDS = re.compile(r"\w+").findall
@@ -38,7 +41,8 @@ class Items(NamedTuple):
 
     The words of item ``i`` are ``words[begin[i]:begin[i + 1]]``. ``pairs`` are
     the distinct pairs in sorted order; ``holders`` names the item of every
-    occurrence, from ``first[p]`` to ``first[p + 1]``.
+    occurrence, from ``first[p]`` to ``first[p + 1]``. Excerpts follow the
+    items and are numbered on; ``whole`` names the item that each belongs to.
     """
 
     number: dict[str, int]
@@ -48,6 +52,7 @@ class Items(NamedTuple):
     pairs: np.ndarray
     first: np.ndarray
     holders: np.ndarray
+    whole: np.ndarray
 
 
 def _pairs(codes: np.ndarray, size: int) -> np.ndarray:
@@ -56,18 +61,22 @@ def _pairs(codes: np.ndarray, size: int) -> np.ndarray:
     return np.where((a < 0) | (b < 0), -1, a * size + b)
 
 
-def read_items(rows: list[tuple]) -> Items:
-    """Index items given as ``(id, text)``."""
+def read_items(rows: list[tuple], least: float = MIN_SCORE) -> Items:
+    """Index items given as ``(id, text)``, and excerpts of those of which an excerpt scores less than ``least``."""
     texts = [WORDS((text or "").lower()) for _, text in rows]
     number = {w: i for i, w in enumerate(sorted({w for words in texts for w in words}))}
     words = [np.array([number[w] for w in t], np.int32) for t in texts]
+    long = [i for i, w in enumerate(words) if least * len(w) > EXCERPT_SCORE * EXCERPT and len(w) > EXCERPT]
+    parts = [(i, at) for i in long for at in [*range(0, len(words[i]) - EXCERPT, EXCERPT // 2), len(words[i]) - EXCERPT]]
+    whole = np.array([*range(len(words)), *(i for i, _ in parts)], np.int64)
+    words += [words[i][at : at + EXCERPT] for i, at in parts]
     keys = [_pairs(w if len(w) >= MIN_WORDS else w[:0], len(number)) for w in words]
     flat = np.concatenate([np.empty(0, np.int64), *keys])
     order = np.argsort(flat, kind="stable")
     pairs, first = np.unique(flat[order], return_index=True)
     holders = np.repeat(np.arange(len(keys)), [len(k) for k in keys])[order]
     begin = np.cumsum([0, *map(len, words)])
-    return Items(number, [i for i, _ in rows], np.concatenate([np.empty(0, np.int32), *words]), begin, pairs, np.r_[first, len(flat)], holders)
+    return Items(number, [i for i, _ in rows], np.concatenate([np.empty(0, np.int32), *words]), begin, pairs, np.r_[first, len(flat)], holders, whole)
 
 
 def _ranges(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -131,18 +140,24 @@ def _best(words: np.ndarray, codes: np.ndarray, passages: list[tuple[int, int]])
 
 def _search(batches: Iterator[pa.RecordBatch], items: Items, least: float) -> Iterator[pa.RecordBatch]:
     """Align each document with the items that it may contain."""
-    need = least * MATCH * np.diff(items.begin)
+    need = MATCH * np.diff(items.begin) * np.where(np.arange(len(items.whole)) < len(items.ids), least, EXCERPT_SCORE)
     for batch in batches:
         out = []
         for i in range(batch.num_rows):
             text = WORDS((batch.column(1)[i].as_py() or "").lower())
             codes = np.fromiter(map(items.number.get, text, repeat(-1)), np.int32, len(text))
             pairs = _pairs(codes, len(items.number))
+            leaks = {}
             for which in _candidates(items, codes, pairs, need):
-                words = items.words[items.begin[which] : items.begin[which + 1]]
+                item = items.whole[which]
+                words, whole = (items.words[items.begin[k] : items.begin[k + 1]] for k in (which, item))
                 score, low, high = _best(words, codes, _passages(words, codes, pairs, need[which], len(items.number)))
-                if score >= need[which]:
-                    out.append((batch.column(0)[i].as_py(), which, score / (MATCH * len(words)), low, high))
+                if score < need[which]:
+                    continue
+                if item != which:  # the excerpt may go on to both sides
+                    score, low, high = _best(whole, codes, [(max(0, low - len(whole)), high + len(whole))])
+                leaks[item] = max(leaks.get(item, (0, 0, 0)), (score / (MATCH * len(whole)), low, high))
+            out += [(batch.column(0)[i].as_py(), item, *leak) for item, leak in leaks.items()]
         doc, which, score, low, high = zip(*out) if out else ((),) * 5
         yield pa.RecordBatch.from_arrays(
             [pa.array(doc, pa.int64()), pa.array(which, pa.int32()), pa.array(score, pa.float64()),
@@ -157,7 +172,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least: float = MIN_SC
     ``docs(doc_id, text)`` is searched whole for each item of
     ``benchmark(item_id, text)``. ``score`` is the alignment score as a share
     of the item's own; the best passage reaches from ``first_word`` up to
-    ``last_word``, counted in words from 0. Words are compared in lower case
+    ``last_word``, counted in words from 0. Of items too long for that, about
+    55 successive words that were copied are enough, whatever their share. Words are compared in lower case
     without punctuation. Null texts match nothing, nor do items of under three
     words. Repeated rows give repeated results.
     """
@@ -166,7 +182,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least: float = MIN_SC
     leaks = []
     for n in range(passes):
         own = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == n)
-        items = read_items([tuple(r) for r in own.select("item_id", "text").collect()])
+        items = read_items([tuple(r) for r in own.select("item_id", "text").collect()], least)
         if len(items.pairs):
             leaks.append(_leaks_of(docs, items, least, own.select("item_id").schema[0].dataType.simpleString()))
     if not leaks:
