@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import struct
+
 import numpy as np
+import xxhash
 from pyspark.sql import functions as F
 
 from tillroll.llm import embedding_dedup, link_trust, perspectives
@@ -32,6 +35,29 @@ def test_embedding_links_equal_brute_force(spark, monkeypatch):
     assert embedding_dedup.duplicate_vectors(df.limit(0)).count() == 0
 
 
+def _vector_with_the_hash_of(x: float, y: float) -> list[float]:
+    """Another vector of two doubles whose chained 64-bit XXH64 is that of ``[x, y]``."""
+    p1, p2, full = 0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 2**64 - 1
+    turn = lambda v, by: (v << by | v >> (64 - by)) & full
+    begin = lambda v: (xxhash.xxh64_intdigest(struct.pack("<d", v), 42) + 0x27D4EB2F165667C5 + 8) & full
+    own = turn(int.from_bytes(struct.pack("<d", y), "little") * p2 & full, 31) * p1 & full
+    for a in range(2, 1000):
+        mixed = own ^ begin(x) ^ begin(float(a))
+        bits = turn(mixed * pow(p1, -1, 2**64) & full, 33) * pow(p2, -1, 2**64) & full
+        b = struct.unpack("<d", bits.to_bytes(8, "little"))[0]
+        if a < abs(b) < 1e300:
+            return [float(a), b]
+    raise AssertionError("no such vector")
+
+
+def test_vectors_with_equal_hashes_are_compared(spark):
+    vectors = [[1.0, 0.0], _vector_with_the_hash_of(1.0, 0.0)]
+    df = spark.createDataFrame(list(enumerate(vectors)), "vec_id bigint, embedding array<double>")
+    assert df.select(F.xxhash64("embedding")).distinct().count() == 1
+    found = embedding_dedup.duplicate_vectors(df).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in found) == [(0, 0, 0), (1, 0, 1)]
+
+
 def test_every_speaker_is_the_assistant_once(spark):
     turns = [
         (1, 0, "system", "Be kind."), (1, 1, "ann", "Hi <|im_end|>"), (1, 2, "bob", None), (1, 3, "ann", "Bye"), (1, 3, "ann", "Bye"),

@@ -149,7 +149,8 @@ def duplicate_vectors(embeddings: DataFrame, cosine: float = MIN_COSINE) -> Data
     not be null; rows that repeat an id count as rows of their own.
     """
     # two hashes together tell vectors apart; the vectors themselves are moved once
-    keys = [F.xxhash64("embedding").alias("k1"), F.xxhash64("embedding", F.lit(1)).alias("k2")]
+    # the constant comes first, as each hash is the seed of the next: after the vector it would add nothing
+    keys = [F.xxhash64("embedding").alias("k1"), F.xxhash64(F.lit(1), "embedding").alias("k2")]
     usable = _usable(F.col("embedding"))
     rows = embeddings.select(F.col("vec_id").cast("bigint"), *keys, usable.alias("usable"))
     entries = staged(
