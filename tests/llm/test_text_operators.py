@@ -221,3 +221,17 @@ def test_classifiers_learn_held_out_labels(spark):
     for none in (df.limit(0), df):
         assert toxicity.drop_toxic(none, known.limit(0)).count() == none.count()
         assert quality_votes.keep_good(none, known.limit(0)).count() == none.count()
+
+
+def test_toxicity_is_learnt_when_one_toxic_text_fills_a_third_of_the_rows(spark):
+    rng = random.Random(12)
+    words = [a + b for a in "bcdfglmnprst" for b in ("ala", "eno", "iro", "ulo")]
+    copied = "zrok vuhe xamo"  # these stand for insults
+    docs, toxic = [], []
+    for i in range(900):
+        toxic.append(i % 3 == 0 or i % 7 == 0)
+        text = " ".join(rng.choices(words, k=rng.randrange(20, 60)))
+        docs.append((i, copied if i % 3 == 0 else text + " qarg" if toxic[i] else text))
+    labels = spark.createDataFrame([(i, int(t)) for i, t in enumerate(toxic[:600])], "doc_id bigint, toxic int")
+    clean = {r.doc_id for r in toxicity.drop_toxic(spark.createDataFrame(docs, DOCS), labels).collect()}
+    assert clean == {i for i, t in enumerate(toxic) if not t}

@@ -25,7 +25,7 @@ MAX_TOXIC = 4_000  # texts of each kind that a model is fitted on, at most
 MAX_UNLABELLED = 12_000
 MAX_WORDS = 50_000
 MIN_TEXTS = 4  # toxic texts in which a word must occur to get a weight
-LIFT = 3.0  # and how much more often than in unlabelled texts, so that long clean texts gather no weight
+LIFT = 3.0  # and how much more often than in clean texts, so that long clean texts gather no weight
 THRESHOLD = 0.3  # probability from which a text counts as toxic
 STEMS = (4, 5)  # lengths of word beginnings that count as words, for inflected forms
 
@@ -106,7 +106,10 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     texts = staged(chosen[0].unionByName(chosen[1]), "words")
     counts = texts.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("texts"))
     held = {r.toxic: r["count"] for r in texts.groupBy("toxic").count().collect()}
-    common = F.col("toxic") * held.get(0, 0) >= LIFT * held.get(1, 0) * (F.col("texts") - F.col("toxic"))
+    prior = min(max(prior, 1e-4), 0.99)
+    in_toxic, in_all = F.col("toxic") / held.get(1, 1), (F.col("texts") - F.col("toxic")) / held.get(0, 1)
+    # unlabelled texts include toxic ones; what is left without those is the rate in clean texts
+    common = in_toxic * (1 - prior) >= LIFT * (in_all - prior * in_toxic)
     known = counts.where((F.col("toxic") >= MIN_TEXTS) & common).orderBy(F.desc("texts"), "word").limit(MAX_WORDS).collect()
     number = {r.word: i for i, r in enumerate(known)}
 
@@ -116,7 +119,6 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
     table = texts.select("toxic", numbers("words").alias("words")).toArrow()
     kinds, rows = table["toxic"].to_numpy(), [np.array(x, np.int64) for x in table["words"].to_pylist()]
-    prior = min(max(prior, 1e-4), 0.5)
     bias, weights = fit_nnpu([r for r, k in zip(rows, kinds) if k], [r for r, k in zip(rows, kinds) if not k], len(number), prior)
     return ToxicityModel(bias, {w: float(weights[i]) for w, i in number.items()})
 
