@@ -29,6 +29,7 @@ LEAST_BYTES = 100  # a smaller payload is stored again rather than referred to
 RUN_LINES = 50_000
 RANGE_LINES = 200_000
 STEPS = 100  # lines for each range that are looked at to choose the cut points
+TASK_BYTES = 64 << 20  # compressed records that one task reads
 READ_BYTES = 8 << 20
 
 INDEX = "part int, place bigint, url_key string, captured_at string, page_id bigint, record_type string, archive string, offset bigint, length bigint"
@@ -195,7 +196,10 @@ def read_captures(index: DataFrame, folder: str) -> DataFrame:
 
     Works for the whole index or any part of it, such as one url's history.
     """
-    wanted = index.select("archive", "offset", "length").repartitionByRange("archive", "offset").sortWithinPartitions("archive", "offset")
+    # Index rows are small, records are not, so Spark cannot judge the number of tasks from what it shuffles.
+    size = index.agg(F.sum("length")).first()[0] or 0
+    tasks = max(index.sparkSession.sparkContext.defaultParallelism, -(-size // TASK_BYTES))
+    wanted = index.select("archive", "offset", "length").repartitionByRange(tasks, "archive", "offset").sortWithinPartitions("archive", "offset")
     return wanted.mapInArrow(partial(_read, folder=folder), "page_id bigint, url string, date string, record_type string, refers_to bigint, payload binary")
 
 

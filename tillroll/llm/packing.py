@@ -25,7 +25,7 @@ from tillroll.llm.tokens import TextEncoder
 
 SEQUENCE_TOKENS = 1024
 END_ID = 0
-BATCH_TEXTS = 256
+BATCH_TEXTS = 2048
 
 ENCODED = "doc_id bigint, slice int, before bigint, doc_tokens bigint, ids binary"
 PIECES = (

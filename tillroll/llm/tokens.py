@@ -6,12 +6,16 @@ import json
 import os
 import re
 from array import array
+from itertools import compress
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import tokenizers
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-CACHED_PIECES = 250_000
+CACHED_WORDS = 500_000
+OTHER_SPACES = [c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"]
 
 
 class TextEncoder:
@@ -19,9 +23,10 @@ class TextEncoder:
 
     A byte-level tokenizer without normalizer or prefix space never merges
     across the start of a white-space run, or from a letter into a full stop
-    or comma. Texts are cut there and the ids of the pieces joined, which
-    gives the ids of the whole text. With any other tokenizer, texts are
-    encoded whole.
+    or comma. So the ids of a text in which words are one space or line break
+    apart are those of its words, each with what precedes it. Only words not
+    met before go through the tokenizer. Other texts, and all texts of any
+    other tokenizer, are encoded whole.
     """
 
     def __init__(self, path: str) -> None:
@@ -29,15 +34,13 @@ class TextEncoder:
         tokenizer = tokenizers.Tokenizer.from_file(path)
         made = json.loads(tokenizer.to_str())
         splits = made["pre_tokenizer"] or {}
-        apart = [t["lstrip"] or t["rstrip"] or t["single_word"] or re.search(r"[\s.,]", t["content"]) for t in made["added_tokens"]]
-        self.cuts = (
-            splits.get("type") == "ByteLevel" and splits["use_regex"] and not splits["add_prefix_space"]
-            and not made["normalizer"] and not any(apart)
-        )
         self.tokenizer = tokenizer
-        self.added = [t["content"] for t in made["added_tokens"]]
         self.newline, *more = tokenizer.encode("\n", add_special_tokens=False).ids or [-1]
-        self.cuts = self.cuts and not more
+        self.cuts = (
+            splits.get("type") == "ByteLevel" and splits["use_regex"] and not splits["add_prefix_space"] and not made["normalizer"] and not more
+        )
+        self.odd = OTHER_SPACES + [t["content"] for t in made["added_tokens"]]
+        self.marks = {mark: self._encode([mark])[0] for mark in ".,"}
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -53,45 +56,70 @@ class TextEncoder:
             kept[path] = TextEncoder(path)
         return kept[path]
 
-    def _pieces(self, text: str) -> list[str]:
-        if not self.cuts:
-            return [text]
-        if "\0" in text or re.search(r"\s[ \n]|[\W_][.,][ \n]", text):  # runs of white space or signs stay whole
-            return re.split(r"(?<=\S)(?=[ \n])", text)
-        for mark in (" ", "\n"):
-            text = text.replace("." + mark, "\0." + mark).replace("," + mark, "\0," + mark).replace(mark, "\0" + mark)
-        return text.split("\0")
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        return [array("I", found.ids).tobytes() for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, pieces: set[str]) -> None:
-        """Make the ids of all ``pieces`` known.
+    def _spaced(self, text: str) -> str | None:
+        """``text`` after a line break, with a space between its words; null if it has to be encoded whole.
+
+        A word that began a line still begins with the line break. Two line
+        breaks before a word are never merged; longer runs of white space are.
+        """
+        spaced = ("\n" + text).replace("\n", " \n")
+        whole = (
+            not self.cuts or "  " in spaced or spaced.endswith((" ", "\n \n")) or "\n\n\n" in text or "\n\n " in text
+            or any(map(text.__contains__, self.odd))
+        )
+        return None if whole else spaced[1:]
+
+    def _learn(self, words: list[str]) -> None:
+        """Make the ids of all ``words`` known, each after a space unless it begins with a line break.
 
         A full cache starts anew but still looks into what it held before, so
-        pieces in regular use stay and rare ones go.
+        words in regular use stay and rare ones go.
         """
-        if len(self.known) > CACHED_PIECES:
-            self.known, self.older = {}, self.known
-        new = pieces.difference(self.known)
-        kept = new.intersection(self.older)
+        kept = list(filter(self.older.__contains__, words))
         self.known.update(zip(kept, map(self.older.__getitem__, kept)))
-        new -= kept
-        if self.cuts:
-            words = [p for p in new if len(p) > 1 and p.rfind(" ") == 0 and p.isprintable() and not any(t in p for t in self.added)]
-            self.known.update(zip(words, self._encode_lines(words)))
-            new.difference_update(words)
-        rest = list(new)
-        for piece, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
-            self.known[piece] = array("I", found.ids).tobytes()
+        new = set(words).difference(kept)
+        marked = [w for w in new if w[-1] in self.marks and w[-2:-1].isalnum()]
+        if marked:
+            new.difference_update(marked)
+            self._learn([*new, *{w[:-1] for w in marked}.difference(self.known, new)])
+            self.known.update((w, self.known[w[:-1]] + self.marks[w[-1]]) for w in marked)
+            return
+        lines = [w for w in new if w[0] != "\n"]
+        self.known.update(zip(lines, self._encode_lines(lines)))
+        rest = list(new.difference(lines))
+        self.known.update(zip(rest, self._encode(rest)))
 
     def _encode_lines(self, words: list[str]) -> list[bytes]:
-        """Ids of words that each start with their only space, encoded as lines of one text, which is faster."""
+        """Ids of words after a space, encoded as lines of one text, which is faster."""
         if not words:
             return []
-        ids = np.array(self.tokenizer.encode_batch_fast(["\n".join(words)], add_special_tokens=False)[0].ids, "<u4")
+        found = self.tokenizer.encode_batch_fast([" " + "\n ".join(words)], add_special_tokens=False)
+        ids = np.array(found[0].ids, "<u4")
         ends, raw = 4 * np.flatnonzero(ids == self.newline), ids.tobytes()
         return [raw[a:b] for a, b in zip([0, *(ends + 4).tolist()], [*ends.tolist(), len(raw)])]
 
+    def _encode_spaced(self, texts: list[str]) -> list[bytes]:
+        """Ids of texts as ``_spaced`` gives them, without the line break that they begin with."""
+        split = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+        coded = split.flatten().dictionary_encode()
+        words, place = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy()
+        if len(self.known) > CACHED_WORDS:
+            self.known, self.older = {}, self.known
+        self._learn([w for w in words if w not in self.known])
+        ids = [self.known[w] for w in words]
+        size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        table = pa.LargeListArray.from_arrays(np.r_[0, np.cumsum(size)], np.frombuffer(b"".join(ids), "<u4"))
+        raw = memoryview(table.take(coded.indices).flatten().to_numpy()).cast("B")
+        ends = 4 * np.r_[0, np.cumsum(size[place])][split.offsets.to_numpy() - split.offsets[0].as_py()]
+        return [bytes(raw[a + 4 : b]) for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text, without special tokens added; null counts as empty."""
-        cuts = [self._pieces(text or "") for text in texts]
-        self._learn(set().union(*cuts))
-        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cuts]
+        spaced = [self._spaced(text or "") for text in texts]
+        cut = [s is not None for s in spaced]
+        quick = iter(self._encode_spaced(list(compress(spaced, cut))) if any(cut) else [])
+        whole = iter(self._encode([t or "" for t, c in zip(texts, cut) if not c]))
+        return [next(quick if c else whole) for c in cut]

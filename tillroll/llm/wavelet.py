@@ -28,7 +28,7 @@ END_ID = 2
 SHARD_TOKENS = 1 << 19
 ROW_GROUP_BYTES = 16 << 20  # what a writing task holds back before it goes to the file
 BLOCK_BITS = 512  # a plane's ones are counted up to every so many bits
-BATCH_TEXTS = 256
+BATCH_TEXTS = 2048
 
 SHARD = (
     "slice int, before bigint, n_tokens bigint, alphabet binary, planes array<binary>, ones array<binary>, "
