@@ -7,9 +7,11 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from tillroll.plans import queries
 from tillroll.plans.model_jobs import KMEANS_MODEL, ModelStore
 from tillroll.plans.warehouse_jobs import build_warehouse
 from tillroll.session import new_run_id
+from tillroll.sources.feeds import table_path
 from tillroll.sources.store import TableStore
 
 
@@ -50,6 +52,25 @@ def test_fork_leaves_the_original_unchanged(spark):
     assert store.read("facts").count() == 3
 
 
+def test_named_work_is_committed_once(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="tillroll-store-"))
+    for _ in range(2):
+        store.commit(append={"facts": spark.range(3)}, once="delivery 1")
+    assert store.read("facts").count() == 3 and store.committed("delivery 1") and not store.committed("delivery 2")
+
+
+def test_a_file_added_to_a_loaded_folder_is_loaded(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="tillroll-landing-")
+    for name in ("sales_feed", "payments_feed"):
+        rows = spark.read.parquet(table_path(sf0001, name))
+        rows.where("transaction_id % 2 = 0").write.parquet(table_path(folder, name))
+    total = lambda: queries.revenue_over_time(spark, folder).agg(F.sum("total_revenue")).first()[0]
+    half, model = total(), ModelStore(spark, folder).segmenter(KMEANS_MODEL).centres
+    spark.read.parquet(table_path(sf0001, "sales_feed")).where("NOT transaction_id % 2 <=> 0").write.mode("append").parquet(table_path(folder, "sales_feed"))
+    assert half < total() == queries.revenue_over_time(spark, sf0001).agg(F.sum("total_revenue")).first()[0]
+    assert ModelStore(spark, folder).segmenter(KMEANS_MODEL).centres != model
+
+
 def test_missing_table_fails(spark):
     store = TableStore(spark, tempfile.mkdtemp(prefix="tillroll-store-"))
     with pytest.raises(FileNotFoundError):

@@ -12,7 +12,7 @@ from tillroll.plans.model_jobs import ModelStore
 from tillroll.plans.warehouse_jobs import build_warehouse
 from tillroll.sources.feeds import table_path
 from tillroll.sources.store import TableStore
-from tillroll.streaming import scoring
+from tillroll.streaming import live, scoring
 from tillroll.streaming.sources import table_stream
 from tillroll.sources import schemas
 
@@ -170,8 +170,8 @@ def test_views_survive_compaction(spark, sf0001, monkeypatch):
     store = TableStore(spark, f"{root}/warehouse")
     build_warehouse(spark, sf0001, store)
     handler = stream_jobs.ingest_sales(spark, sf0001, root, source=flat, max_files=1)
-    streamed = stream_jobs.revenue_view(store, handler)
-    expected = kpis.revenue_over_time(handler.fact_sales(), handler.dim_date())
+    streamed = handler.views["revenue_by_date"].current(spark)
+    expected = kpis.revenue_over_time(store.read("fact_sales"), store.read("dim_date"))
     assert _rows(streamed, ["order_date", "total_revenue"]) == _rows(expected, ["order_date", "total_revenue"])
     assert os.path.isdir(f"{root}/live/views/revenue_by_date/snap")
 
@@ -180,6 +180,7 @@ def test_batches_that_arrive_in_pieces_are_decided_whole(spark, sf0001):
     root = tempfile.mkdtemp(prefix="tillroll-pieces-")
     store = TableStore(spark, f"{root}/warehouse")
     build_warehouse(spark, sf0001, store)
+    loaded = store.read("fact_sales").agg(F.max("sale_id")).first()[0]
     rows = spark.read.parquet(table_path(sf0001, "live_sales"))
     landing = f"{root}/landing"
     rows.where("batch_seq % 2 = 0").coalesce(1).write.parquet(landing)
@@ -196,7 +197,7 @@ def test_batches_that_arrive_in_pieces_are_decided_whole(spark, sf0001):
     ranges = sorted((r.first_sale_id, r.last_sale_id, r.rows) for r in got if r.accepted)
     assert all(last - first + 1 == n for first, last, n in ranges)
     assert all(a[1] + 1 == b[0] for a, b in zip(ranges, ranges[1:]))
-    assert ranges[0][0] == store.read("fact_sales").agg(F.max("sale_id")).first()[0] + 1
+    assert ranges[0][0] == loaded + 1
     assert all(r.first_sale_id is None for r in got if not r.accepted)
 
 
@@ -228,3 +229,25 @@ def test_daily_frauds_count_repeats_once_and_show_open_days(spark):
     stream = table_stream(spark, f"{folder}/in", schemas.PAYMENTS_FEED)
     got = scoring.run_daily_frauds(stream, f"{folder}/out", f"{folder}/checkpoint").collect()
     assert {r.txn_date: r.fraud_count for r in got} == {dt.date(2025, 1, 1): 1, dt.date(2025, 1, 5): 1}
+
+
+def test_live_rows_are_in_the_facts_and_a_replay_adds_nothing(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="tillroll-replay-")
+    store = TableStore(spark, f"{root}/warehouse")
+    build_warehouse(spark, sf0001, store)
+    before = store.read("fact_sales").count()
+    handler = live.LiveSalesIngest(store, f"{root}/live")
+    rows = spark.read.parquet(table_path(sf0001, "live_sales")).distinct()
+    handler(rows.where("batch_id % 2 = 0"), 0)
+    half = sorted(map(tuple, store.read("fact_sales").collect()))
+    served = _rows(store.read("revenue_over_time"), ["order_date", "total_revenue"])
+    assert len(half) == before + handler.facts().count() > before
+    # the stream failed before it noted that this micro-batch was done, and repeats it after a restart
+    live.LiveSalesIngest(store, f"{root}/live")(rows.where("batch_id % 2 = 0"), 0)
+    assert sorted(map(tuple, store.read("fact_sales").collect())) == half
+    assert _rows(store.read("revenue_over_time"), ["order_date", "total_revenue"]) == served
+    handler(rows.where("batch_id % 2 = 1"), 1)
+    assert store.read("fact_sales").count() == before + handler.facts().count() > len(half)
+    assert _rows(store.read("revenue_over_time"), ["order_date", "total_revenue"]) != served  # seen between micro-batches
+    dates = [r.order_date for r in store.read("dim_date").collect()]
+    assert len(dates) == len(set(dates))

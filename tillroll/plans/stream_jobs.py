@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import kpis
 from tillroll.plans import live_jobs
 from tillroll.plans.model_jobs import LOOKUP_MODEL, ModelStore
 from tillroll.plans.warehouse_jobs import ensure_warehouse
@@ -27,7 +26,7 @@ def _run_folder(spark: SparkSession, data_dir: str, name: str) -> str:
 
 
 def _loaded_store(spark: SparkSession, data_dir: str, root: str) -> TableStore:
-    """A fork of the loaded warehouse under ``root``; the streams only read it."""
+    """A fork of the loaded warehouse under ``root``, which the streams append to."""
     return ensure_warehouse(spark, data_dir).fork(f"{root}/warehouse")
 
 
@@ -39,6 +38,7 @@ def ingest_sales(spark: SparkSession, data_dir: str, root: str,
     """
     store = TableStore(spark, f"{root}/warehouse")
     handler = live.LiveSalesIngest(store, f"{root}/live")
+    handler.begin()
     stream = live.deduplicated(
         table_stream(spark, source or table_path(data_dir, "live_sales"), schemas.LIVE_SALES, max_files),
         ["batch_id", "batch_seq"])
@@ -54,6 +54,7 @@ def ingest_payments(spark: SparkSession, data_dir: str, root: str,
     rows = spark.read.parquet(table_path(data_dir, "live_sales")).dropDuplicates(["batch_id", "batch_seq"])
     decisions = live_jobs.batch_decisions(store, rows)
     handler = live.LivePaymentsIngest(store, f"{root}/live_payments", decisions)
+    handler.begin()
     stream = live.deduplicated(
         table_stream(spark, source or table_path(data_dir, "live_payments"), schemas.LIVE_PAYMENTS, max_files),
         ["batch_id", "batch_seq"])
@@ -94,59 +95,42 @@ def stream_ingest_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts if facts is not None else _empty(spark, PAYMENTS_INGEST_DDL)
 
 
-def revenue_view(store: TableStore, handler: live.LiveSalesIngest) -> DataFrame:
-    base = kpis.revenue_over_time(store.read("fact_sales"), store.read("dim_date"))
-    return live.combine(base, handler.views["revenue_by_date"].current(store.spark), ["order_date"],
-                        ["total_revenue"])
-
-
-def top_products_view(store: TableStore, handler: live.LiveSalesIngest) -> DataFrame:
-    base = kpis.product_revenue(store.read("fact_sales"))
-    totals = live.combine(base, handler.views["revenue_by_product"].current(store.spark), ["product_id"],
-                          ["total_revenue"])
-    return kpis.top_n(totals)
-
-
-def segments_view(store: TableStore, handler: live.LiveSalesIngest, models: ModelStore) -> DataFrame:
-    base = kpis.customer_spend_frequency(store.read("fact_sales"))
-    totals = live.combine(base, handler.views["spend_by_customer"].current(store.spark), ["customer_id"],
-                          ["total_spent", "frequency"])
+def segments_view(handler: live.LiveSalesIngest, models: ModelStore) -> DataFrame:
+    """Spend, purchases and segment of every customer, from the running totals."""
     seg = models.load_segmenter(LOOKUP_MODEL)
-    return (totals.where(F.col("total_spent").isNotNull())
+    return (handler.views["spend_by_customer"].current(handler.store.spark).where(F.col("total_spent").isNotNull())
             .select("customer_id", F.col("total_spent").cast("double").alias("feature_1"),
                     F.col("frequency").alias("feature_2"))
             .withColumn("segment", seg.segment(F.col("feature_1"), F.col("feature_2"))))
 
 
-def fraud_view(store: TableStore, handler: live.LivePaymentsIngest) -> DataFrame:
-    base = kpis.fraud_over_time(store.read("fact_transactions"))
-    return live.combine(base, handler.fraud_by_day.current(store.spark), ["txn_date"], ["fraud_count"])
-
-
 def stream_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     root = _run_folder(spark, data_dir, "revenue")
     store = _loaded_store(spark, data_dir, root)
-    return revenue_view(store, ingest_sales(spark, data_dir, root))
+    ingest_sales(spark, data_dir, root)
+    return store.read("revenue_over_time")
 
 
 def stream_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     root = _run_folder(spark, data_dir, "top_products")
     store = _loaded_store(spark, data_dir, root)
-    return top_products_view(store, ingest_sales(spark, data_dir, root))
+    ingest_sales(spark, data_dir, root)
+    return store.read("top_products")
 
 
 def stream_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     root = _run_folder(spark, data_dir, "segments")
-    store = _loaded_store(spark, data_dir, root)
+    _loaded_store(spark, data_dir, root)
     models = ModelStore(spark, data_dir)
     models.segmenter(LOOKUP_MODEL)
-    return segments_view(store, ingest_sales(spark, data_dir, root), models)
+    return segments_view(ingest_sales(spark, data_dir, root), models)
 
 
 def stream_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
     root = _run_folder(spark, data_dir, "fraud")
     store = _loaded_store(spark, data_dir, root)
-    return fraud_view(store, ingest_payments(spark, data_dir, root))
+    ingest_payments(spark, data_dir, root)
+    return store.read("fraud_over_time")
 
 
 def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,14 +171,14 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     root = _run_folder(spark, data_dir, "dashboard")
     store = _loaded_store(spark, data_dir, root)
     sales = ingest_sales(spark, data_dir, root)
-    payments = ingest_payments(spark, data_dir, root)
+    ingest_payments(spark, data_dir, root)
     models = ModelStore(spark, data_dir)
     models.segmenter(LOOKUP_MODEL)
     views = {
-        "revenue_over_time": revenue_view(store, sales),
-        "fraud_over_time": fraud_view(store, payments),
-        "top_products": top_products_view(store, sales),
-        "customer_segments": segments_view(store, sales, models),
+        "revenue_over_time": store.read("revenue_over_time"),
+        "fraud_over_time": store.read("fraud_over_time"),
+        "top_products": store.read("top_products"),
+        "customer_segments": segments_view(sales, models),
     }
     out = None
     for name, df in views.items():

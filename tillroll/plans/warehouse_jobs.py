@@ -118,8 +118,9 @@ class SalesWarehouse:
 
 
 def warehouse_store(spark: SparkSession, data_dir: str) -> TableStore:
-    """The versioned warehouse for the feeds of ``data_dir``."""
-    return TableStore(spark, dataset_folder(spark, data_dir, "warehouse"))
+    """The warehouse for the feeds of ``data_dir`` as their files are now; changed files lead to a new one."""
+    version = feeds.files_version(spark, *(feeds.table_path(data_dir, name) for name in ("sales_feed", "payments_feed")))
+    return TableStore(spark, f"{dataset_folder(spark, data_dir, 'warehouse')}/{version}")
 
 
 def build_warehouse(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -146,13 +147,11 @@ def build_warehouse(spark: SparkSession, data_dir: str, store: TableStore | None
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
-
-
 ALL_LOADED_TABLES = WAREHOUSE_TABLES + ["sales_quarantine", "payments_quarantine"]
 
 
 def ensure_warehouse(spark: SparkSession, data_dir: str) -> TableStore:
-    """The shared warehouse of ``data_dir``, loaded once and then reused.
+    """The shared warehouse of ``data_dir``, loaded once and then reused until its files change.
 
     Jobs that only read the warehouse use it directly; jobs that change it
     work on a fork (see :meth:`TableStore.fork`).

@@ -61,9 +61,7 @@ def dataset_folder(spark: SparkSession, data_dir: str, purpose: str) -> str:
 
     Results derived from one input location by this version of the code share
     a folder, so a warehouse loaded or a model fitted by one job is reused by
-    the next one in the same workspace. Input folders are landing data that
-    is never rewritten in place; new data arrives in new folders or as live
-    batches.
+    the next one in the same workspace.
     """
     tag = hashlib.sha1(f"{os.path.abspath(data_dir)}|{CODE_VERSION}".encode()).hexdigest()[:12]
     return f"{workspace(spark)}/{purpose}/{tag}"

@@ -19,6 +19,16 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def files_version(spark: SparkSession, *paths: str) -> str:
+    """Changes whenever a file below ``paths`` is added, removed or written anew.
+
+    Spark lists the files with their sizes and times; their content is not read.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    seen = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{seen[0]}-{(seen[1] or 0) % (1 << 64):016x}"
+
+
 def bind_by_name(df: DataFrame, schema: T.StructType, lenient: bool = False) -> DataFrame:
     """Select the declared columns by name, in declared order, cast to their types.
 

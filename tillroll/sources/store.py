@@ -29,6 +29,7 @@ LOG_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("row_count", T.LongType()),
     T.StructField("committed_at", T.TimestampNTZType()),
+    T.StructField("once", T.StringType()),
 ])
 
 
@@ -65,6 +66,10 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return name in self.tables()
 
+    def committed(self, once: str) -> bool:
+        """Whether the work named ``once`` has been committed."""
+        return any(e.once == once for e in self._log())
+
     def read(self, name: str) -> DataFrame:
         paths = self.tables().get(name)
         if not paths:
@@ -85,11 +90,16 @@ class TableStore:
 
     def commit(self, replace: dict[str, DataFrame] | None = None,
                append: dict[str, DataFrame] | None = None,
-               run_id: str | None = None) -> dict[str, int]:
+               run_id: str | None = None, once: str | None = None) -> dict[str, int]:
         """Write all tables, then make them visible with one log append.
 
-        Returns the number of rows written per table.
+        Returns the number of rows written per table. ``once`` names the work,
+        for example a micro-batch of a stream; if a commit of that name is
+        already there, this one writes nothing, so work that is repeated after
+        a failure counts once.
         """
+        if once is not None and self.committed(once):
+            return {}
         run_id = run_id or new_run_id()
         work = [(mode, name, df) for mode, tables in (("replace", replace or {}), ("append", append or {}))
                 for name, df in tables.items()]
@@ -108,7 +118,7 @@ class TableStore:
         committed_at = datetime.now(timezone.utc).replace(tzinfo=None)
         for mode, name, path, n in written:
             counts[name] = n
-            rows.append((run_id, name, mode, path, n, committed_at))
+            rows.append((run_id, name, mode, path, n, committed_at, once))
         if rows:
             self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1) \
                 .write.mode("append").parquet(self.log_path)

@@ -7,19 +7,23 @@ partitions with dynamic partition overwrite, and computes only from epochs
 before e. A micro-batch replayed after a failure therefore rewrites exactly
 the same rows, and readers that take all epochs never see a row twice.
 
-Views are keyed running totals of the live rows: an epoch writes the new
-totals of the keys it touched, and the current total of a key is its row in
-the latest epoch. A dashboard view is the historic total plus the live one.
+The rows of an epoch enter the warehouse's facts in one commit that is named
+after it, so a replay adds nothing.
+
+Views are keyed running totals: they start from the totals of the facts, read
+once, and an epoch writes the new totals of the keys it touched. The current
+total of a key is its row in the latest epoch. Small views are also published
+to the warehouse after each micro-batch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import calendar_parts
-from tillroll.operators import quality, warehouse
+from tillroll.operators import kpis, quality, warehouse
 from tillroll.operators.ids import number_rows
+from tillroll.sources.schemas import DIM_DATE_COLUMNS, FACT_SALES_COLUMNS, FACT_TRANSACTIONS_COLUMNS
 from tillroll.sources.store import TableStore
 
 
@@ -59,6 +63,8 @@ def add_nullable(a: Column, b: Column) -> Column:
     return F.when(a.isNull(), b).when(b.isNull(), a).otherwise(a + b)
 
 
+# Epoch of what a stream found when it began.
+START = -1
 # Epochs between compactions of a view's change log into a snapshot.
 COMPACT_EVERY = 32
 # Rows that the live source puts into one sales batch.
@@ -66,7 +72,7 @@ BATCH_ROWS = 10
 
 
 class KeyedTotals:
-    """Running sums per key over the live rows, stored per epoch.
+    """Running sums per key over the facts and the live rows, stored per epoch.
 
     ``log/epoch=e`` holds the new totals of the keys epoch e touched. Every
     ``COMPACT_EVERY`` epochs the latest row of every key is written to
@@ -86,6 +92,11 @@ class KeyedTotals:
             log = snap if log is None else snap.unionByName(log.where(F.col("epoch") > last))
         return log
 
+    def seed(self, totals: DataFrame) -> None:
+        """Begin with the totals of the rows that are there already."""
+        write_epoch(totals.select(*self.keys, *self.sums), f"{self.path}/snap", START)
+        write_epoch(totals.sparkSession.range(1).select(F.lit(True).alias("done")), f"{self.path}/snaps", START)
+
     def update(self, rows: DataFrame, epoch: int) -> None:
         spark = rows.sparkSession
         delta = rows.groupBy(*self.keys).agg(*[expr.alias(name) for name, expr in self.sums.items()])
@@ -109,22 +120,20 @@ class KeyedTotals:
         return None if state is None else latest_per_key(state, self.keys)
 
 
-def combine(base: DataFrame, live: DataFrame | None, keys: list[str], cols: list[str]) -> DataFrame:
-    """Historic totals plus live totals per key."""
-    if live is None:
-        return base
-    types = {f.name: f.dataType for f in base.schema.fields}
-    l2 = live.select(*keys, *[F.col(c).alias(f"l_{c}") for c in cols])
-    return (base.join(l2, keys, "full")
-            .select(*keys, *[add_nullable(F.col(c), F.col(f"l_{c}")).cast(types[c]).alias(c) for c in cols]))
+def top_id(spark: SparkSession, path: str, before: int) -> int | None:
+    """The largest id given out before epoch ``before``, from one summary row per epoch."""
+    return read_epochs(spark, path, before).agg(F.max("top")).first()[0]
 
 
 class LiveSalesIngest:
     """foreachBatch handler appending accepted live sales to a committed warehouse.
 
     ``store`` holds the committed warehouse; its dimensions decide which keys
-    are known. Outputs under ``root``: ``facts`` (appended sale rows with
-    batch_id, batch_seq and order_date), ``dates`` (dim_date extensions),
+    are known. Accepted rows are appended to its ``fact_sales``, together with
+    the dates that ``dim_date`` lacks, in one commit per micro-batch; the views
+    ``revenue_over_time`` and ``top_products`` are replaced after it. No other
+    job may number sales in this store meanwhile. Kept under ``root``:
+    ``facts`` (the appended rows with batch_id, batch_seq and order_date),
     ``batches`` (per-batch decisions) and the running ``views``.
 
     A batch is decided as a whole once ``batch_rows`` of its rows have
@@ -150,20 +159,26 @@ class LiveSalesIngest:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def dates_before(self, epoch: int) -> DataFrame:
-        base = self.store.read("dim_date")
-        ext = read_epochs(base.sparkSession, self.path("dates"), epoch)
-        return base if ext is None else base.unionByName(ext.drop("epoch"))
-
-    def next_sale_id(self, epoch: int) -> int:
-        """One above the largest committed sale id, from one summary row per epoch."""
+    def begin(self) -> None:
+        """Read the facts once, for the largest id and the views' first totals; a resumed stream has them already."""
         spark = self.store.spark
-        top = self.store.read("fact_sales").agg(F.max("sale_id")).first()[0]
-        done = read_epochs(spark, self.path("summary"), epoch)
-        if done is not None:
-            live_top = done.agg(F.max("max_sale_id")).first()[0]
-            top = live_top if top is None else (top if live_top is None else max(top, live_top))
-        return warehouse.FIRST_SALE_ID if top is None else int(top) + 1
+        if read_epochs(spark, self.path("summary"), START + 1) is not None:
+            return
+        sales = self.store.read("fact_sales")
+        self.views["revenue_by_date"].seed(kpis.revenue_over_time(sales, self.store.read("dim_date")))
+        self.views["revenue_by_product"].seed(kpis.product_revenue(sales))
+        self.views["spend_by_customer"].seed(kpis.customer_spend_frequency(sales))
+        self.publish(START)
+        first = F.coalesce(F.max("sale_id"), F.lit(warehouse.FIRST_SALE_ID - 1))
+        write_epoch(sales.agg(first.alias("top")), self.path("summary"), START)
+
+    def publish(self, epoch: int) -> None:
+        """Replace the served views by their current state."""
+        current = lambda name: self.views[name].current(self.store.spark)
+        self.store.commit(replace={
+            "revenue_over_time": current("revenue_by_date").coalesce(1),
+            "top_products": kpis.top_n(current("revenue_by_product")),
+        }, once=f"{self.root}/views/{epoch}")
 
     def decisions(self, rows: DataFrame, epoch: int) -> DataFrame:
         """Accept a batch when all its rows have known keys and it was never rejected."""
@@ -190,6 +205,7 @@ class LiveSalesIngest:
         return last, rows if decided is None else rows.join(decided, "batch_id", "left_anti")
 
     def __call__(self, batch: DataFrame, number: int) -> None:
+        self.begin()
         epoch = 2 * number
         left = self.waiting(epoch)
         rows = (batch if left is None else batch.unionByName(left[1])).persist()
@@ -215,25 +231,23 @@ class LiveSalesIngest:
         try:
             decisions = self.decisions(rows, epoch).persist()
             write_epoch(decisions, self.path("batches"), epoch)
-            dates = self.dates_before(epoch)
-            top = dates.agg(F.coalesce(F.max("date_id"), F.lit(0))).first()[0]
-            new_dates = (rows.select("order_date").distinct()
-                         .join(dates.select("order_date"), "order_date", "left_anti")
-                         .withColumn("r", F.dense_rank().over(Window.orderBy("order_date")))
-                         .select((F.lit(top) + F.col("r")).cast("int").alias("date_id"), "order_date",
-                                 *calendar_parts(F.col("order_date"))))
-            write_epoch(new_dates, self.path("dates"), epoch)
-            all_dates = dates.unionByName(epoch_rows(self.path("dates"), epoch, new_dates))
+            dates = self.store.read("dim_date")
+            extended = warehouse.extend_dim_date(dates, rows.select("order_date"))
             accepted = rows.join(decisions.where("accepted").select("batch_id"), "batch_id", "left_semi")
-            numbered = number_rows(accepted, ["batch_id", "batch_seq"], self.next_sale_id(epoch), "sale_id")
-            facts = numbered.join(all_dates.select("order_date", "date_id"), "order_date").select(
+            first = top_id(rows.sparkSession, self.path("summary"), epoch) + 1
+            numbered = number_rows(accepted, ["batch_id", "batch_seq"], first, "sale_id")
+            facts = numbered.join(extended.select("order_date", "date_id"), "order_date").select(
                 "batch_id", "batch_seq", "sale_id", "order_date", "date_id", "product_id", "customer_id",
                 "store_id", "quantity", "revenue", "discount")
             write_epoch(facts, self.path("facts"), epoch)
             written = epoch_rows(self.path("facts"), epoch, facts)
-            write_epoch(written.agg(F.max("sale_id").alias("max_sale_id")), self.path("summary"), epoch)
+            new_dates = extended.join(dates.select("date_id"), "date_id", "left_anti").select(DIM_DATE_COLUMNS)
+            self.store.commit(append={"dim_date": new_dates, "fact_sales": written.select(FACT_SALES_COLUMNS)},
+                              once=f"{self.root}/facts/{epoch}")
+            write_epoch(written.agg(F.max("sale_id").alias("top")), self.path("summary"), epoch)
             for view in self.views.values():
                 view.update(written, epoch)
+            self.publish(epoch)
             decisions.unpersist()
         finally:
             rows.unpersist()
@@ -252,21 +266,13 @@ class LiveSalesIngest:
         ranges = ids.groupBy("batch_id").agg(F.min("sale_id").alias("first_sale_id"), F.max("sale_id").alias("last_sale_id"))
         return batches.join(ranges, "batch_id", "left")
 
-    def fact_sales(self) -> DataFrame:
-        """The sales fact as it stands: loaded facts plus every committed live append."""
-        base = self.store.read("fact_sales")
-        live_facts = self.facts()
-        return base if live_facts is None else base.unionByName(live_facts.select(base.columns))
-
-    def dim_date(self) -> DataFrame:
-        """dim_date with every date the committed live appends added."""
-        ext = read_epochs(self.store.spark, self.path("dates"))
-        base = self.store.read("dim_date")
-        return base if ext is None else base.unionByName(ext.drop("epoch"))
-
 
 class LivePaymentsIngest:
-    """foreachBatch handler appending the live payments of accepted batches."""
+    """foreachBatch handler appending the live payments of accepted batches to a committed warehouse.
+
+    Works like :class:`LiveSalesIngest`: one commit to ``fact_transactions``
+    per micro-batch, then the view ``fraud_over_time``.
+    """
 
     def __init__(self, store: TableStore, root: str, decisions: DataFrame):
         self.store = store
@@ -275,25 +281,32 @@ class LivePaymentsIngest:
         self.fraud_by_day = KeyedTotals(f"{self.root}/views/fraud_by_day", ["txn_date"],
                                         {"fraud_count": F.count_if(F.col("is_fraud") == 1).cast("bigint")})
 
-    def next_transaction_id(self, epoch: int) -> int:
-        top = self.store.read("fact_transactions").agg(F.max("transaction_id")).first()[0]
-        done = read_epochs(self.store.spark, f"{self.root}/summary", epoch)
-        if done is not None:
-            live_top = done.agg(F.max("max_transaction_id")).first()[0]
-            top = live_top if top is None else (top if live_top is None else max(top, live_top))
-        return warehouse.FIRST_TRANSACTION_ID if top is None else int(top) + 1
+    def begin(self) -> None:
+        """Read the facts once, for the largest id and the view's first totals."""
+        if read_epochs(self.store.spark, f"{self.root}/summary", START + 1) is not None:
+            return
+        payments = self.store.read("fact_transactions")
+        self.fraud_by_day.seed(kpis.fraud_over_time(payments))
+        self.publish(START)
+        first = F.coalesce(F.max("transaction_id"), F.lit(warehouse.FIRST_TRANSACTION_ID - 1))
+        write_epoch(payments.agg(first.alias("top")), f"{self.root}/summary", START)
+
+    def publish(self, epoch: int) -> None:
+        current = self.fraud_by_day.current(self.store.spark)
+        self.store.commit(replace={"fraud_over_time": current.coalesce(1)}, once=f"{self.root}/views/{epoch}")
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
+        self.begin()
         accepted = batch.join(self.decided, "batch_id", "left_semi")
-        numbered = number_rows(accepted, ["batch_id", "batch_seq"], self.next_transaction_id(epoch),
-                               "transaction_id")
-        facts = numbered.select("batch_id", "batch_seq", "transaction_id", "customer_id", "amount",
-                                "payment_method", "transaction_time", "is_fraud")
+        first = top_id(batch.sparkSession, f"{self.root}/summary", epoch) + 1
+        numbered = number_rows(accepted, ["batch_id", "batch_seq"], first, "transaction_id")
+        facts = numbered.select("batch_id", "batch_seq", *FACT_TRANSACTIONS_COLUMNS)
         write_epoch(facts, f"{self.root}/facts", epoch)
         written = epoch_rows(f"{self.root}/facts", epoch, facts)
-        write_epoch(written.agg(F.max("transaction_id").alias("max_transaction_id")),
-                     f"{self.root}/summary", epoch)
+        self.store.commit(append={"fact_transactions": written.select(FACT_TRANSACTIONS_COLUMNS)}, once=f"{self.root}/facts/{epoch}")
+        write_epoch(written.agg(F.max("transaction_id").alias("top")), f"{self.root}/summary", epoch)
         self.fraud_by_day.update(written.withColumn("txn_date", F.to_date("transaction_time")), epoch)
+        self.publish(epoch)
 
     def facts(self) -> DataFrame | None:
         done = read_epochs(self.store.spark, f"{self.root}/facts")
