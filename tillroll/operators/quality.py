@@ -107,6 +107,13 @@ def _with_id_status(df: DataFrame, id_col: str) -> DataFrame:
             .withColumn("id_problem", problem).drop("_repeated_id", "_repeated"))
 
 
+def _all_problems(lines: DataFrame, problems: Column) -> Column:
+    """``problems``, and those of columns that a text source lists as ``unreadable``."""
+    if "unreadable" not in lines.columns:
+        return problems
+    return F.concat(problems, F.transform("unreadable", lambda c: F.struct(c.alias("column_name"), F.lit("unreadable").alias("problem"))))
+
+
 def annotate_sales_lines(lines: DataFrame) -> DataFrame:
     """Distinct lines with ``problems`` (type and length) and ``id_problem``.
 
@@ -114,7 +121,7 @@ def annotate_sales_lines(lines: DataFrame) -> DataFrame:
     unique, non-null id. Every other check and the star schema read this.
     """
     return (
-        _with_id_status(lines.withColumn("problems", sales_problems(lines)), "transaction_id")
+        _with_id_status(lines.withColumn("problems", _all_problems(lines, sales_problems(lines))), "transaction_id")
         .withColumn("valid", F.size("problems") == 0)
         .withColumn("loadable", F.col("valid") & F.col("id_problem").isNull())
     )
@@ -170,7 +177,7 @@ def payments_key_check(rows: DataFrame) -> DataFrame:
 def annotate_payment_rows(rows: DataFrame) -> DataFrame:
     """Distinct payment rows with ``problems``, ``id_problem`` and ``loadable``."""
     return (
-        _with_id_status(rows.withColumn("problems", payment_problems()), "transaction_id")
+        _with_id_status(rows.withColumn("problems", _all_problems(rows, payment_problems())), "transaction_id")
         .withColumn("loadable", (F.size("problems") == 0) & F.col("id_problem").isNull())
     )
 

@@ -131,8 +131,12 @@ def build_warehouse(spark: SparkSession, data_dir: str, store: TableStore | None
     tables are written to a new version and published together; if any write
     fails the previous version stays current. Returns (table_name, row_count).
     """
-    store = store or warehouse_store(spark, data_dir)
-    wh = SalesWarehouse(spark, data_dir)
+    counts = load_tables(SalesWarehouse(spark, data_dir), store or warehouse_store(spark, data_dir))
+    return spark.createDataFrame(list(counts.items()), "table_name string, row_count bigint")
+
+
+def load_tables(wh: SalesWarehouse, store: TableStore) -> dict[str, int]:
+    """Write the six tables and both quarantines of ``wh`` in one commit; returns their rows."""
     wh.annotated_sales.persist(StorageLevel.MEMORY_AND_DISK)
     wh.annotated_payments.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -143,8 +147,7 @@ def build_warehouse(spark: SparkSession, data_dir: str, store: TableStore | None
     finally:
         wh.annotated_sales.unpersist()
         wh.annotated_payments.unpersist()
-    rows = [(name, int(counts[name])) for name in tables]
-    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+    return {name: int(counts[name]) for name in tables}
 
 
 ALL_LOADED_TABLES = WAREHOUSE_TABLES + ["sales_quarantine", "payments_quarantine"]

@@ -7,12 +7,15 @@ that lacks a declared column fails the read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions.dates import parse_order_date
 from tillroll.sources import schemas
+from tillroll.sources.store import materialize
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -63,6 +66,58 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return bind_by_name(raw, schema, lenient=True)
 
 
+# Field texts that mean "no value" in a CSV file, besides an empty field.
+CSV_NULLS = [
+    "#N/A", "#N/A N/A", "#NA", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null", "-NaN", "-nan",
+    "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
+]
+CSV_FIELDS = 64  # the most columns a CSV file may have
+
+
+def csv_lines(spark: SparkSession, folder: str, path: str, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
+    """Every data line of the CSV files at ``path`` below ``folder``, and the list of files.
+
+    The lines have ``src_file`` (path below ``folder``), ``src_line`` (ascending
+    in the file, with gaps), the columns of ``schema`` bound by each file's own
+    header, and ``unreadable``: the names of columns whose text does not convert
+    to the declared type and is therefore null. ``order_date`` also stays as
+    ``order_text``. Fields may be quoted and hold line breaks, so a file is read
+    by one task. A missing path, a file without a header and a header without a
+    declared column raise an error.
+    """
+    place = f"{folder.rstrip('/')}/{path}"
+    fields = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(CSV_FIELDS + 1)])
+    raw = (spark.read.schema(fields).option("multiLine", True).option("escape", '"').option("recursiveFileLookup", True)
+           .option("maxCharsPerColumn", -1)
+           .option("lineSep", "\n").csv(place))  # else Spark also changes line breaks inside fields
+    root = re.sub(r"^[A-Za-z][\w+.-]*:(//[^/]*)?", "", folder.rstrip("/")) + "/"
+    name = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    # Written once: the numbers of lines follow from how the files were dealt to tasks.
+    lines = materialize(raw.select(F.substring_index(name, root, -1).alias("src_file"), F.monotonically_increasing_id().alias("src_line"),
+                                   F.array(*fields.names).alias("fields")))
+    headers = materialize(lines.groupBy("src_file").agg(F.min("src_line").alias("first"), F.min_by("fields", "src_line").alias("header"))
+                          .withColumn("last", F.array_max(F.transform("header", lambda c, i: F.when(c.isNotNull(), i))))
+                          .withColumn("header", F.transform("header", lambda c: F.regexp_replace(c, r"^[\ufeff ]+|[ \r]+$", ""))))
+    lacking = F.array_except(F.array(*map(F.lit, schema.names)), "header")
+    wrong = headers.where((F.size(lacking) > 0) | F.col("header")[CSV_FIELDS].isNotNull()).select("src_file", lacking.alias("lacking")).first()
+    if wrong is not None:
+        raise ValueError(f"{wrong.src_file} lacks declared columns or has over {CSV_FIELDS}: {', '.join(wrong.lacking)}")
+    if headers.count() < len(raw.inputFiles()):
+        raise ValueError(f"a file in {place} is empty")
+
+    def text(column: str) -> Column:
+        place = F.array_position("header", column).cast("int") - 1
+        value = F.get("fields", place)
+        value = F.when(place == F.col("last"), F.regexp_replace(value, r"\r\z", "")).otherwise(value)  # of a line that ends with CR LF
+        return F.when(~value.isin("", *CSV_NULLS), value)
+
+    read = lines.join(headers, "src_file").where("src_line > first").select("src_file", "src_line", *[text(c).alias(c) for c in schema.names])
+    typed = [F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields]
+    failed = [F.when(F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull(), F.lit(f.name)) for f in schema.fields]
+    kept = [F.col("order_date").alias("order_text")] if "order_date" in schema.names else []
+    return read.select("src_file", "src_line", *typed, *kept, F.array_compact(F.array(*failed)).alias("unreadable")), headers.select("src_file")
+
+
 def with_order_date(df: DataFrame) -> DataFrame:
     """Replace the text ``order_date`` with the date it names, or null."""
     return df.withColumn("order_date", parse_order_date(F.col("order_date")))
