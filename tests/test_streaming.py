@@ -251,3 +251,34 @@ def test_live_rows_are_in_the_facts_and_a_replay_adds_nothing(spark, sf0001):
     assert _rows(store.read("revenue_over_time"), ["order_date", "total_revenue"]) != served  # seen between micro-batches
     dates = [r.order_date for r in store.read("dim_date").collect()]
     assert len(dates) == len(set(dates))
+
+
+def test_sales_and_payments_of_a_batch_are_committed_together(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="tillroll-pairs-")
+    store = TableStore(spark, f"{root}/warehouse")
+    build_warehouse(spark, sf0001, store)
+    loaded = store.read("fact_sales").count(), store.read("fact_transactions").count()
+    top = [store.read(t).agg(F.max(c)).first()[0] for t, c in (("fact_sales", "sale_id"), ("fact_transactions", "transaction_id"))]
+    sales, payments = (spark.read.parquet(table_path(sf0001, t)).dropDuplicates(["batch_id", "batch_seq"]) for t in ("live_sales", "live_payments"))
+    rows = live.with_payments(sales, payments).persist()
+    expected = {r.batch_id: (r.rows, r.accepted) for r in queries.live_batch_check(spark, sf0001).collect()}
+    # payments run ahead; then the stream stops and resumes with most sales, and the last ones come too late for whole batches
+    late = (F.col("batch_seq") == 3) & (F.col("batch_id") % 5 == 0)
+    ingest = lambda: live.LiveBatchIngest(store, f"{root}/live")
+    ingest()(rows.where("payment IS NOT NULL"), 0)
+    assert (store.read("fact_sales").count(), store.read("fact_transactions").count()) == loaded
+    for _ in range(2):  # the second time is a replay
+        ingest()(rows.where(F.col("sale").isNotNull() & ~late), 1)
+    between = store.read("fact_sales").count() - loaded[0], store.read("fact_transactions").count() - loaded[1]
+    assert between[0] == between[1] > 0
+    ingest()(rows.where(F.col("sale").isNotNull() & late), 2)
+    ingest().finish()
+    got = ingest().report().collect()
+    assert {r.batch_id: (r.sales, r.accepted) for r in got} == expected and len(got) == len(expected)
+    for n, first, last, before in (("sales", "first_sale_id", "last_sale_id", top[0]), ("payments", "first_transaction_id", "last_transaction_id", top[1])):
+        ranges = sorted((r[first], r[last], r[n]) for r in got if r.accepted)
+        assert ranges[0][0] == before + 1 and all(b - a + 1 == k for a, b, k in ranges)
+        assert all(x[1] + 1 == y[0] for x, y in zip(ranges, ranges[1:]))
+        assert all(r[first] is None for r in got if not r.accepted)
+    grown = sum(r.sales for r in got if r.accepted)
+    assert (store.read("fact_sales").count(), store.read("fact_transactions").count()) == (loaded[0] + grown, loaded[1] + grown)

@@ -13,17 +13,10 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Revenue forest: seed 42, both features at every split. Depth and bins are
-# high enough to separate every (quantity, discount) pair seen.
-#
-# Bootstrap samples are off by default. With them, a (quantity, discount)
-# pair seen once (bulk buys) is missing from about 37% of the trees and is
-# predicted from its neighbours there, which lifts the in-sample error about
-# 5% above that of the per-pair mean. Without bootstrap and with every
-# feature at every split, all trees of the forest are the same tree, so one
-# is grown instead of FOREST_TREES copies.
+# Revenue forest: seed 42, each tree on its own bootstrap sample, both features
+# at every split. Depth and bins are high enough to separate every (quantity,
+# discount) pair seen.
 FOREST_TREES = 100
-FOREST_BOOTSTRAP = False
 FOREST_SEED = 42
 FOREST_DEPTH = 22
 FOREST_BINS = 128
@@ -48,26 +41,14 @@ def revenue_training_rows(sales: DataFrame) -> DataFrame:
             .select("sale_id", "quantity", "discount", F.col("revenue").cast("double").alias("label")))
 
 
-def fit_revenue_model(rows: DataFrame, bootstrap: bool = FOREST_BOOTSTRAP) -> RandomForestRegressionModel:
-    """Random forest of revenue on (quantity, discount); see FOREST_BOOTSTRAP.
-
-    Without bootstrap the tree is grown on one row per (quantity, discount)
-    pair: the pair's mean revenue, weighted by its number of sales. A pair is
-    never split, and the spread of revenue within pairs adds the same amount
-    to every candidate split's impurity, so the splits and leaf means are
-    those of a tree grown on every sale, while the fit reads at most one row
-    per distinct pair whatever the number of sales.
-    """
+def fit_revenue_model(rows: DataFrame, trees: int = FOREST_TREES) -> RandomForestRegressionModel:
+    """Random forest of revenue on (quantity, discount), grown on all ``rows``."""
     forest = RandomForestRegressor(
-        featuresCol="features", labelCol="label", numTrees=FOREST_TREES if bootstrap else 1,
+        featuresCol="features", labelCol="label", numTrees=trees,
         seed=FOREST_SEED, featureSubsetStrategy="all", maxDepth=FOREST_DEPTH, maxBins=FOREST_BINS,
-        subsamplingRate=1.0, bootstrap=bootstrap, minInstancesPerNode=1, maxMemoryInMB=2048,
+        subsamplingRate=1.0, bootstrap=True, minInstancesPerNode=1, maxMemoryInMB=2048,
         cacheNodeIds=True)
-    if bootstrap:
-        return forest.fit(revenue_features(rows))
-    pairs = rows.groupBy("quantity", "discount").agg(F.avg("label").alias("label"),
-                                                     F.count(F.lit(1)).cast("double").alias("weight"))
-    return forest.setWeightCol("weight").fit(revenue_features(pairs))
+    return forest.fit(revenue_features(rows))
 
 
 def predict_revenue(model: RandomForestRegressionModel, rows: DataFrame) -> DataFrame:

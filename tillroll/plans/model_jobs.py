@@ -12,29 +12,33 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import isolation, kpis
 from tillroll.operators.models import Segmenter, fit_revenue_model, revenue_training_rows
-from tillroll.plans.warehouse_jobs import ensure_warehouse, loaded_warehouse
+from tillroll.plans.warehouse_jobs import ensure_warehouse
 from tillroll.session import dataset_folder, new_run_id
+from tillroll.sources.store import TableStore
 
 SALES_MODEL = "sales_model"
 KMEANS_MODEL = "kmeans_model"
 LOOKUP_MODEL = "segment_lookup_model"
 FRAUD_MODEL = "fraud_model"
+FRAUD_CLASSIFIER = "fraud_classifier"
 
 
 class ModelStore:
     """Saved models of the feeds in ``data_dir``."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, root: str | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, root: str | None = None, warehouse: TableStore | None = None):
+        """Models of the loaded feeds, or of another ``warehouse``, which then needs a ``root`` for them."""
         self.spark = spark
-        self.data_dir = data_dir
+        self.warehouse = warehouse or ensure_warehouse(spark, data_dir)
         if root is None:
-            loaded = ensure_warehouse(spark, data_dir).tables()["fact_sales"][0].rsplit("/", 1)[-1]
+            loaded = self.warehouse.tables()["fact_sales"][0].rsplit("/", 1)[-1]
             root = f"{dataset_folder(spark, data_dir, 'models')}/{loaded}"
         self.root = root
 
@@ -74,8 +78,7 @@ class ModelStore:
     def sales_model(self) -> RandomForestRegressionModel:
         """The saved revenue forest, fitted and saved first if needed."""
         if self._latest(SALES_MODEL) is None:
-            wh = loaded_warehouse(self.spark, self.data_dir)
-            self.save_sales_model(fit_revenue_model(revenue_training_rows(wh.fact_sales)))
+            self.save_sales_model(fit_revenue_model(revenue_training_rows(self.warehouse.read("fact_sales"))))
         return self.load_sales_model()
 
     # segments
@@ -92,7 +95,7 @@ class ModelStore:
 
     def segment_points(self, name: str) -> DataFrame:
         """Training points (customer_id, x, y) of a segmentation model."""
-        facts = loaded_warehouse(self.spark, self.data_dir).fact_sales
+        facts = self.warehouse.read("fact_sales")
         if name == KMEANS_MODEL:
             f = kpis.customer_revenue_quantity(facts)
             return f.select("customer_id", F.col("total_revenue").cast("double").alias("x"),
@@ -101,7 +104,19 @@ class ModelStore:
         return f.select("customer_id", F.col("total_spent").cast("double").alias("x"),
                         F.col("frequency").alias("y"))
 
+    # labelled frauds
+    def save_fraud_classifier(self, model: RandomForestClassificationModel) -> None:
+        self._save(FRAUD_CLASSIFIER, model.save)
+
+    def load_fraud_classifier(self) -> RandomForestClassificationModel:
+        return RandomForestClassificationModel.load(self.require(FRAUD_CLASSIFIER))
+
     # fraud forest
+    def payment_values(self) -> DataFrame:
+        """(transaction_id, x): payment facts with an amount."""
+        return self.warehouse.read("fact_transactions").where(F.col("amount").isNotNull()).select(
+            "transaction_id", F.col("amount").cast("double").alias("x"))
+
     def save_fraud_model(self, model: isolation.IsolationForestModel) -> None:
         self._save(FRAUD_MODEL, lambda folder: model.save(self.spark, folder))
 
@@ -110,12 +125,10 @@ class ModelStore:
 
     def fraud_model(self) -> isolation.IsolationForestModel:
         if self._latest(FRAUD_MODEL) is None:
-            self.save_fraud_model(isolation.fit(fraud_training_values(self.spark, self.data_dir), "transaction_id"))
+            self.save_fraud_model(isolation.fit(self.payment_values(), "transaction_id"))
         return self.load_fraud_model()
 
 
 def fraud_training_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(transaction_id, x): payment facts with an amount."""
-    facts = loaded_warehouse(spark, data_dir).fact_transactions
-    return facts.where(F.col("amount").isNotNull()).select(
-        "transaction_id", F.col("amount").cast("double").alias("x"))
+    """(transaction_id, x) of the loaded payment facts with an amount."""
+    return ModelStore(spark, data_dir).payment_values()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.hashing import unit_hash
 from tillroll.functions.money import gross_revenue, net_revenue
-from tillroll.operators import kpis, models, quality, recommend, warehouse
+from tillroll.operators import drift, forecast, fraud_labels, kpis, models, quality, recommend, warehouse
 from tillroll.operators import silhouette as sil
 from tillroll.plans import live_jobs
 from tillroll.plans.model_jobs import KMEANS_MODEL, LOOKUP_MODEL, ModelStore, fraud_training_values
@@ -25,7 +25,7 @@ from tillroll.plans.publish import train_and_publish as publish_results
 from tillroll.plans.warehouse_jobs import SalesWarehouse, build_warehouse, ensure_warehouse, loaded_warehouse
 from tillroll.session import dataset_folder, new_run_id
 from tillroll.sources import feeds
-from tillroll.sources.store import TableStore, write_json_lines
+from tillroll.sources.store import TableStore, materialize, write_json_lines
 
 
 def _publish(spark: SparkSession, data_dir: str, name: str, df: DataFrame) -> DataFrame:
@@ -389,3 +389,37 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_and_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_results(spark, data_dir)
+
+
+def store_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store's revenue for the next four weeks, and a test of the method on the last four."""
+    wh = loaded_warehouse(spark, data_dir)
+    daily = wh.fact_sales.join(wh.dim_date.select("date_id", F.col("order_date").alias("day")), "date_id").groupBy("store_id", "day").agg(
+        F.coalesce(F.sum("revenue"), F.lit(0)).alias("revenue"))
+    return forecast.revenue_forecast(materialize(daily))
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stability of each model input between training and scoring requests."""
+    wh = loaded_warehouse(spark, data_dir)
+    requests = feeds.score_requests(spark, data_dir).distinct()
+    training = models.revenue_training_rows(wh.fact_sales)
+    out = None
+    for model, rows, endpoint, features in (("sales_model", training, "predict_sales", ["quantity", "discount"]),
+                                            ("fraud_model", wh.fact_transactions, "detect_fraud", ["amount"])):
+        for feature in features:
+            index = drift.stability_index(rows.select(F.col(feature).alias("x")), requests.where(F.col("endpoint") == endpoint).select(F.col(feature).alias("x")))
+            row = index.select(F.lit(model).alias("model_name"), F.lit(feature).alias("feature"), "training_rows", "request_rows", "psi")
+            out = row if out is None else out.unionByName(row)
+    return out
+
+
+def fraud_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud probability of the latest fifth of the labelled payments, learnt from those before; saves the model."""
+    rows = materialize(fraud_labels.labelled_payments(loaded_warehouse(spark, data_dir).fact_transactions))
+    earlier, later = fraud_labels.split_by_time(rows)
+    if earlier.isEmpty():
+        return later.select("transaction_id", "is_fraud", F.lit(0.0).alias("fraud_probability"))
+    store = ModelStore(spark, data_dir)
+    store.save_fraud_classifier(fraud_labels.fit(earlier))
+    return fraud_labels.fraud_probability(store.load_fraud_classifier(), later)

@@ -62,6 +62,25 @@ def ingest_payments(spark: SparkSession, data_dir: str, root: str,
     return handler
 
 
+def commit_batches(spark: SparkSession, data_dir: str, root: str, ended: bool = True) -> live.LiveBatchIngest:
+    """Commit the available live sales and payments batch by batch to the warehouse in ``root``."""
+    handler = live.LiveBatchIngest(TableStore(spark, f"{root}/warehouse"), f"{root}/live")
+    handler.begin()
+    sales, payments = (live.deduplicated(table_stream(spark, table_path(data_dir, name), schema), ["batch_id", "batch_seq"])
+                       for name, schema in (("live_sales", schemas.LIVE_SALES), ("live_payments", schemas.LIVE_PAYMENTS)))
+    live.run_available(live.with_payments(sales, payments), handler, f"{root}/checkpoints/live_batches")
+    if ended:
+        handler.finish()
+    return handler
+
+
+def stream_commit_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decision and id ranges of every live batch, its sales and payments committed together."""
+    root = _run_folder(spark, data_dir, "commit_batches")
+    _loaded_store(spark, data_dir, root)
+    return commit_batches(spark, data_dir, root).report()
+
+
 def _empty(spark: SparkSession, ddl: str) -> DataFrame:
     return spark.createDataFrame([], ddl)
 

@@ -204,13 +204,25 @@ class LiveSalesIngest:
         decided = read_epochs(self.store.spark, self.path("batches"), before)
         return last, rows if decided is None else rows.join(decided, "batch_id", "left_anti")
 
+    def complete(self, rows: DataFrame) -> DataFrame:
+        """``batch_id`` of the batches of which all rows are there."""
+        return rows.groupBy("batch_id").count().where(F.col("count") >= self.batch_rows).select("batch_id")
+
+    def sales(self, rows: DataFrame) -> DataFrame:
+        """The sales among the rows of the stream."""
+        return rows
+
+    def appends(self, rows: DataFrame, epoch: int) -> dict[str, DataFrame]:
+        """What else enters the warehouse in the commit of this epoch's sales."""
+        return {}
+
     def __call__(self, batch: DataFrame, number: int) -> None:
         self.begin()
         epoch = 2 * number
         left = self.waiting(epoch)
         rows = (batch if left is None else batch.unionByName(left[1])).persist()
         try:
-            ready = rows.groupBy("batch_id").count().where(F.col("count") >= self.batch_rows).select("batch_id")
+            ready = self.complete(rows)
             decided = read_epochs(self.store.spark, self.path("batches"), epoch)
             if decided is not None:  # rows that come after their batch was decided do not wait
                 ready = ready.unionByName(decided.select("batch_id"))
@@ -227,7 +239,7 @@ class LiveSalesIngest:
 
     def _append(self, batch: DataFrame, epoch: int) -> None:
         """Decide all batches in ``batch`` and append the accepted ones."""
-        rows = batch.persist()
+        rows = self.sales(batch).persist()
         try:
             decisions = self.decisions(rows, epoch).persist()
             write_epoch(decisions, self.path("batches"), epoch)
@@ -242,7 +254,7 @@ class LiveSalesIngest:
             write_epoch(facts, self.path("facts"), epoch)
             written = epoch_rows(self.path("facts"), epoch, facts)
             new_dates = extended.join(dates.select("date_id"), "date_id", "left_anti").select(DIM_DATE_COLUMNS)
-            self.store.commit(append={"dim_date": new_dates, "fact_sales": written.select(FACT_SALES_COLUMNS)},
+            self.store.commit(append={"dim_date": new_dates, "fact_sales": written.select(FACT_SALES_COLUMNS), **self.appends(batch, epoch)},
                               once=f"{self.root}/facts/{epoch}")
             write_epoch(written.agg(F.max("sale_id").alias("top")), self.path("summary"), epoch)
             for view in self.views.values():
@@ -258,7 +270,10 @@ class LiveSalesIngest:
 
     def batch_ranges(self) -> DataFrame:
         """Per batch its rows, whether it was accepted, and the sale ids it got."""
-        batches = read_epochs(self.store.spark, self.path("batches")).groupBy("batch_id").agg(
+        decided = read_epochs(self.store.spark, self.path("batches"))
+        if decided is None:
+            decided = self.store.spark.createDataFrame([], "batch_id bigint, rows int, accepted boolean")
+        batches = decided.groupBy("batch_id").agg(
             F.sum("rows").cast("int").alias("rows"), F.bool_and("accepted").alias("accepted"))
         ids = self.facts()
         if ids is None:
@@ -267,6 +282,63 @@ class LiveSalesIngest:
         return batches.join(ranges, "batch_id", "left")
 
 
+class LiveBatchIngest(LiveSalesIngest):
+    """foreachBatch handler committing each live batch's sales and payments together.
+
+    Its stream is that of :func:`with_payments`, in which either side may run
+    ahead. What has arrived of a batch waits, also over a restart, until its
+    sales and payments are all there or the input has ended.
+    """
+
+    def begin(self) -> None:
+        super().begin()
+        if read_epochs(self.store.spark, self.path("payment_summary"), START + 1) is None:
+            first = F.coalesce(F.max("transaction_id"), F.lit(warehouse.FIRST_TRANSACTION_ID - 1))
+            write_epoch(self.store.read("fact_transactions").agg(first.alias("top")), self.path("payment_summary"), START)
+
+    def complete(self, rows: DataFrame) -> DataFrame:
+        sides = rows.groupBy("batch_id").agg(F.count("sale").alias("sales"), F.count("payment").alias("payments"))
+        return sides.where(F.least("sales", "payments") >= self.batch_rows).select("batch_id")
+
+    def sales(self, rows: DataFrame) -> DataFrame:
+        return rows.where("sale IS NOT NULL").select("batch_id", "batch_seq", "sale.*")
+
+    def appends(self, rows: DataFrame, epoch: int) -> dict[str, DataFrame]:
+        payments = rows.where("payment IS NOT NULL").select("batch_id", "batch_seq", "payment.*")
+        write_epoch(payments.groupBy("batch_id").count(), self.path("payment_counts"), epoch)
+        decided = read_epochs(rows.sparkSession, self.path("batches"), epoch + 1)
+        accepted = payments.limit(0) if decided is None else payments.join(decided.where("accepted").select("batch_id").distinct(), "batch_id", "left_semi")
+        first = top_id(rows.sparkSession, self.path("payment_summary"), epoch) + 1
+        numbered = number_rows(accepted, ["batch_id", "batch_seq"], first, "transaction_id").select("batch_id", *FACT_TRANSACTIONS_COLUMNS)
+        write_epoch(numbered, self.path("payments"), epoch)
+        written = epoch_rows(self.path("payments"), epoch, numbered)
+        write_epoch(written.agg(F.max("transaction_id").alias("top")), self.path("payment_summary"), epoch)
+        return {"fact_transactions": written.select(FACT_TRANSACTIONS_COLUMNS)}
+
+    def report(self) -> DataFrame:
+        """Per batch of either stream: its distinct rows, the decision, and the ids that its rows got."""
+        spark = self.store.spark
+        out = self.batch_ranges().withColumnRenamed("rows", "sales")
+        counts, payments = (read_epochs(spark, self.path(name)) for name in ("payment_counts", "payments"))
+        ids = "first_transaction_id", "last_transaction_id"
+        if counts is None:
+            return out.withColumns({"payments": F.lit(0), **{c: F.lit(None).cast("bigint") for c in ids}})
+        if payments is None:
+            payments = spark.createDataFrame([], "batch_id bigint, transaction_id bigint")
+        ranges = payments.groupBy("batch_id").agg(F.min("transaction_id").alias(ids[0]), F.max("transaction_id").alias(ids[1]))
+        joined = out.join(counts.groupBy("batch_id").agg(F.sum("count").alias("payments")), "batch_id", "full").join(ranges, "batch_id", "left")
+        return joined.select(
+            "batch_id", *[F.coalesce(F.col(c), F.lit(0)).cast("int").alias(c) for c in ("sales", "payments")],
+            F.coalesce("accepted", F.lit(False)).alias("accepted"), "first_sale_id", "last_sale_id", *ids)
+
+
+def with_payments(sales: DataFrame, payments: DataFrame) -> DataFrame:
+    """Both live streams as one, ``batch_id, batch_seq, sale, payment``, of which one of the last two is null."""
+    keys = ["batch_id", "batch_seq"]
+    side = lambda df, name: df.select(*keys, F.struct(*[c for c in df.columns if c not in keys]).alias(name))
+    return side(sales, "sale").unionByName(side(payments, "payment"), allowMissingColumns=True)
+
+
 class LivePaymentsIngest:
     """foreachBatch handler appending the live payments of accepted batches to a committed warehouse.
 
