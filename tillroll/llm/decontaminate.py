@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.staging import staged
+from tillroll.llm.staging import staged, unused
 
 MIN_WORDS = 3  # shorter items are everyday phrases
 MATCH, MISMATCH, GAP = 2, -1, -1  # the bounds below rely on these
@@ -91,7 +91,12 @@ def _candidates(items: Items, codes: np.ndarray, pairs: np.ndarray, need: np.nda
     keys = np.unique(pairs[pairs >= 0])
     at = np.minimum(np.searchsorted(items.pairs, keys), len(items.pairs) - 1)
     shared = at[items.pairs[at] == keys]
-    found, held = np.unique(items.holders[_ranges(items.first[shared], items.first[shared + 1])[0]], return_counts=True)
+    sharing, pairs_held = np.unique(items.holders[_ranges(items.first[shared], items.first[shared + 1])[0]], return_counts=True)
+    # the words of a short item can be enough without two in succession
+    size = np.diff(items.begin)
+    found = np.union1d(sharing, np.flatnonzero((size >= MIN_WORDS) & (size + 1 >= need)))
+    held = np.zeros(len(found), np.int64)
+    held[np.searchsorted(found, sharing)] = pairs_held
     seen = np.zeros(len(items.number) + 1, bool)  # the last place is that of unknown words, -1
     seen[codes] = True
     seen[-1] = False
@@ -203,6 +208,6 @@ def _leaks_of(docs: DataFrame, items: Items, least: float, kind: str) -> DataFra
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, least: float = MIN_SCORE) -> DataFrame:
     """``docs`` without the documents that contain a benchmark item."""
-    key = F.xxhash64("text")
-    leaks = benchmark_leaks(docs.select(key.alias("doc_id"), "text"), benchmark, least).select(F.col("doc_id").alias("_key")).distinct()
-    return docs.join(leaks, key == F.col("_key"), "left_anti")
+    key, name = F.xxhash64("text"), unused(docs, "_key")
+    leaks = benchmark_leaks(docs.select(key.alias("doc_id"), "text"), benchmark, least).select(F.col("doc_id").alias(name)).distinct()
+    return docs.join(leaks, key == F.col(name), "left_anti")

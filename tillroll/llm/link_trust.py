@@ -69,25 +69,34 @@ def host_edges(pages: DataFrame) -> DataFrame:
     return links.unionByName(owned).where("src <> dst AND src <> '' AND dst <> ''").groupBy("src", "dst").agg(F.sum("links").alias("links"))
 
 
-def spread(edges: DataFrame, seeds: DataFrame, rounds: int = 20, damping: float = 0.85) -> DataFrame:
+SETTLED = 0.01  # share by which a score may still change when the spreading ends
+ROUNDS = 5  # between two looks at the scores
+
+
+def spread(edges: DataFrame, seeds: DataFrame, settled: float = SETTLED, damping: float = 0.85) -> DataFrame:
     """Personalised PageRank ``kind, host, score`` of ``edges(kind, src, dst, links)`` from ``seeds(kind, host, weight)``.
 
     Each ``kind`` is a graph of its own whose seed weights are scaled to sum
-    to 1. What reaches a host without links out of it goes no further.
+    to 1. What reaches a host without links out of it goes no further. The
+    spreading ends when no further host is reached and no score changes by
+    more than ``settled`` of itself, however long the chains of links are.
     """
     total = seeds.groupBy("kind").agg(F.sum("weight").alias("total"))
     jump = staged(seeds.join(total, "kind").select("kind", "host", (F.col("weight") / F.col("total")).alias("jump")), "seeds")
     out = edges.groupBy("kind", "src").agg(F.sum("links").alias("out"))
     shares = staged(edges.join(out, ["kind", "src"]).select("kind", "src", "dst", (F.col("links") / F.col("out")).alias("share")), "shares")
-    score = jump.select("kind", "host", F.col("jump").alias("score"))
-    for i in range(1, rounds + 1):
-        sent = shares.join(score.withColumnRenamed("host", "src"), ["kind", "src"]).select(
-            "kind", F.col("dst").alias("host"), (damping * F.col("share") * F.col("score")).alias("part")
-        )
-        again = jump.select("kind", "host", ((1 - damping) * F.col("jump")).alias("part"))
-        score = sent.unionByName(again).groupBy("kind", "host").agg(F.sum("part").alias("score"))
-        if i % 5 == 0 or i == rounds:
-            score = staged(score, "scores")
+    score, moving = jump.select("kind", "host", F.col("jump").alias("score")), True
+    again = jump.select("kind", "host", ((1 - damping) * F.col("jump")).alias("part"))
+    while moving:
+        before = score.withColumnRenamed("score", "before")
+        for _ in range(ROUNDS):
+            sent = shares.join(score.withColumnRenamed("host", "src"), ["kind", "src"]).select(
+                "kind", F.col("dst").alias("host"), (damping * F.col("share") * F.col("score")).alias("part")
+            )
+            score = sent.unionByName(again).groupBy("kind", "host").agg(F.sum("part").alias("score"))
+        score = staged(score, "scores")
+        change = F.abs(F.col("score") - F.col("before")) > settled * F.col("score")
+        moving = not score.join(before, ["kind", "host"], "left").where(F.col("before").isNull() | change).isEmpty()
     return score
 
 

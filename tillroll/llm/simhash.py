@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components, find, unite
-from tillroll.llm.staging import staged
+from tillroll.llm.staging import staged, unused
 
 SEED = 42
 SHINGLE_WORDS = 3
@@ -189,10 +189,11 @@ def duplicate_groups(docs: DataFrame, bits: int = MAX_BITS, words: int = SHINGLE
 
 def drop_near_duplicates(docs: DataFrame, bits: int = MAX_BITS, words: int = SHINGLE_WORDS) -> DataFrame:
     """``docs`` with one row for each group of near-duplicates: the one with the smallest id."""
-    tagged = staged(with_fingerprint(docs, "text", "_print", words), "tagged")
-    groups = near_duplicates(tagged.select("doc_id", F.col("_print").alias("fingerprint")), bits).select(
-        F.col("fingerprint").alias("_print"), F.col("root").alias("_root"), F.col("component_id").alias("_first")
+    mark, root, least = (unused(docs, name) for name in ("_print", "_root", "_first"))
+    tagged = staged(with_fingerprint(docs, "text", mark, words), "tagged")
+    groups = near_duplicates(tagged.select("doc_id", F.col(mark).alias("fingerprint")), bits).select(
+        F.col("fingerprint").alias(mark), F.col("root").alias(root), F.col("component_id").alias(least)
     )
     # repeated ids leave several candidates in a group; one of them stays
-    first = tagged.join(groups, "_print").where(F.col("doc_id").eqNullSafe(F.col("_first")))
-    return first.dropDuplicates(["_root"]).select(*docs.columns)
+    first = tagged.join(groups, mark).where(F.col("doc_id").eqNullSafe(F.col(least)))
+    return first.dropDuplicates([root]).select(*docs.columns)

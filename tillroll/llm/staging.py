@@ -37,6 +37,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until ``df`` has no such column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 @contextmanager
 def small_batches(spark: SparkSession, size: str = "4m") -> Iterator[None]:
     """Hand texts to Python in batches of ``size`` while a table is written, so long texts need no more memory than short ones."""
