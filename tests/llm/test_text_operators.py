@@ -39,6 +39,13 @@ def test_encoder_gives_the_ids_of_whole_texts(tokenizer):
     assert encoder.encode(texts) == want
 
 
+def test_encoder_agrees_on_every_letter(tokenizer):
+    plain, encoder = Tokenizer.from_file(tokenizer), TextEncoder(tokenizer)
+    texts = [f"be{c}a {c}.\n{c}b" for c in map(chr, range(0x110000)) if c.isalpha()]
+    want = [np.array(e.ids, "<u4").tobytes() for e in plain.encode_batch_fast(texts, add_special_tokens=False)]
+    assert encoder.encode(texts) == want
+
+
 def test_components_of_chains_stars_and_loops(spark):
     links = [(i, i + 1) for i in range(50)] + [(100, i) for i in range(101, 140)] + [(7, 7), (200, 200), (300, 301), (301, 300)]
     found = {}

@@ -12,12 +12,21 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tokenizers
+from tokenizers.pre_tokenizers import ByteLevel, Split
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 CACHED_WORDS = 500_000
 OTHER_SPACES = [c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"]
 
 
+def _shown_bytes() -> dict[int, str]:
+    """The character by which byte-level tokenizers write each byte of UTF-8."""
+    starts = [*range(0x800), *range(0x800, 0xD800, 0x800), 0xE000, 0xF000, *range(0x10000, 0x110000, 0x10000)]
+    sample = "".join(map(chr, starts))  # has every byte that occurs in UTF-8
+    [(shown, _)] = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(sample)
+    return dict(zip(sample.encode(), shown))
+
+
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids with the tokenizer file at ``path``.
 
@@ -25,8 +34,9 @@ class TextEncoder:
     across the start of a white-space run, or from a letter into a full stop
     or comma. So the ids of a text in which words are one space or line break
     apart are those of its words, each with what precedes it. Only words not
-    met before go through the tokenizer. Other texts, and all texts of any
-    other tokenizer, are encoded whole.
+    met before go through the tokenizer, those of letters only straight through
+    its merges. Other texts, and all texts of any other tokenizer, are encoded
+    whole.
     """
 
     def __init__(self, path: str) -> None:
@@ -40,6 +50,10 @@ class TextEncoder:
             splits.get("type") == "ByteLevel" and splits["use_regex"] and not splits["add_prefix_space"] and not made["normalizer"] and not more
         )
         self.odd = OTHER_SPACES + [t["content"] for t in made["added_tokens"]]
+        self.line = np.array([max(self.newline, 0)], "<u4").tobytes()
+        self.merges = tokenizers.Tokenizer(tokenizer.model)
+        self.shown = _shown_bytes()
+        self.merges.pre_tokenizer = Split(self.shown[ord("\n")], "isolated")
         self.marks = {mark: self._encode([mark])[0] for mark in ".,"}
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
@@ -87,16 +101,32 @@ class TextEncoder:
             self._learn([*new, *{w[:-1] for w in marked}.difference(self.known, new)])
             self.known.update((w, self.known[w[:-1]] + self.marks[w[-1]]) for w in marked)
             return
+        spaced = [w for w in new if w.isalpha()]
+        begun = [w for w in new if w[0] == "\n" and w[1:].isalpha()]
+        ids = self._encode_letters([*map(" ".__add__, spaced), *(w[1:] for w in begun)])
+        self.known.update(zip(spaced, ids))
+        self.known.update((w, self.line + i) for w, i in zip(begun, ids[len(spaced) :]))
+        new.difference_update(spaced, begun)
         lines = [w for w in new if w[0] != "\n"]
-        self.known.update(zip(lines, self._encode_lines(lines)))
+        if lines:
+            self.known.update(zip(lines, self._encode_lines(self.tokenizer, " " + "\n ".join(lines))))
         rest = list(new.difference(lines))
         self.known.update(zip(rest, self._encode(rest)))
 
-    def _encode_lines(self, words: list[str]) -> list[bytes]:
-        """Ids of words after a space, encoded as lines of one text, which is faster."""
+    def _encode_letters(self, words: list[str]) -> list[bytes]:
+        """Ids of words of letters only, with or without a space before them.
+
+        The tokenizer never cuts such words before it merges their bytes, so
+        they go to its merges directly, with bytes written as these expect them.
+        """
         if not words:
             return []
-        found = self.tokenizer.encode_batch_fast([" " + "\n ".join(words)], add_special_tokens=False)
+        shown = "\n".join(words).encode().decode("latin-1").translate(self.shown)
+        return self._encode_lines(self.merges, shown)
+
+    def _encode_lines(self, tokenizer: tokenizers.Tokenizer, lines: str) -> list[bytes]:
+        """Ids of each line of a text, which is faster than a call for each."""
+        found = tokenizer.encode_batch_fast([lines], add_special_tokens=False)
         ids = np.array(found[0].ids, "<u4")
         ends, raw = 4 * np.flatnonzero(ids == self.newline), ids.tobytes()
         return [raw[a:b] for a, b in zip([0, *(ends + 4).tolist()], [*ends.tolist(), len(raw)])]
@@ -108,8 +138,9 @@ class TextEncoder:
         words, place = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy()
         if len(self.known) > CACHED_WORDS:
             self.known, self.older = {}, self.known
-        self._learn([w for w in words if w not in self.known])
-        ids = [self.known[w] for w in words]
+        ids = list(map(self.known.get, words))
+        self._learn([w for w, i in zip(words, ids) if i is None])
+        ids = [self.known[w] if i is None else i for w, i in zip(words, ids)]
         size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         table = pa.LargeListArray.from_arrays(np.r_[0, np.cumsum(size)], np.frombuffer(b"".join(ids), "<u4"))
         raw = memoryview(table.take(coded.indices).flatten().to_numpy()).cast("B")
