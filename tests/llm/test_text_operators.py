@@ -80,10 +80,10 @@ def test_simhash_groups_equal_brute_force(spark):
     assert simhash.duplicate_groups(df.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("bits", [0, 1, 3, 6])
-def test_trie_join_finds_every_link(spark, bits):
+@pytest.mark.parametrize("bits, most", [(0, 9), (1, 1000), (3, 1000), (3, 9), (6, 9)])
+def test_trie_join_finds_every_link(spark, bits, most):
     rng = np.random.default_rng(bits)
-    codes = {int(x) for x in rng.integers(0, 2**63, 60)}
+    codes = {int(x) for x in rng.integers(0, 2**63, 60)} | {0xABCD << 48 | int(x) for x in rng.integers(0, 2**48, 60)}
     codes |= {c ^ sum(1 << int(b) for b in rng.permutation(64)[:bits]) for c in list(codes) for _ in range(3)} | {0, 2**64 - 1}
     codes = np.array(sorted(codes), np.uint64)
     near = np.bitwise_count(codes[:, None] ^ codes) <= bits
@@ -91,7 +91,7 @@ def test_trie_join_finds_every_link(spark, bits):
     for _ in codes:
         group = np.where(near, group, len(codes)).min(axis=1)
     df = spark.createDataFrame([(int(c),) for c in codes.view(np.int64)], "fingerprint bigint")
-    roots = {r.node: r.root for r in connected_components(simhash.fingerprint_links(df, bits)).collect()}
+    roots = {r.node: r.root for r in connected_components(simhash.fingerprint_links(df, bits, most)).collect()}
     found = [roots.get(int(c), int(c)) for c in codes.view(np.int64)]
     assert len(set(zip(found, group.tolist()))) == len(set(found)) == len(set(group.tolist()))
 

@@ -10,7 +10,7 @@ To run on many machines the trie is built ``bits + 1`` times, each time
 starting at another band of the fingerprint. Two fingerprints within the
 allowed distance agree in at least one whole band, so in one of the tries
 their paths part only below that band: every subtree there is joined with
-itself alone, and no pair is missed.
+itself alone, and no pair is missed. Large subtrees are split in the same way.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ SEED = 42
 SHINGLE_WORDS = 3
 MAX_BITS = 3
 LEAF_PAIRS = 64  # node pairs with no more fingerprint pairs than this are compared directly
+SUBTREE = 1 << 18  # fingerprints that one task joins; more are split up
 FRONTIER = 1 << 15  # node pairs walked at once, which bounds a task's memory
 
 
@@ -111,35 +112,41 @@ def _compare(codes: np.ndarray, parent: np.ndarray, pairs: np.ndarray, bits: int
     unite(parent, a[near], b[near])
 
 
-def fingerprint_links(prints: DataFrame, bits: int = MAX_BITS) -> DataFrame:
+def fingerprint_links(prints: DataFrame, bits: int = MAX_BITS, most: int = SUBTREE) -> DataFrame:
     """Links ``(a, b)`` that join all fingerprints of ``prints(fingerprint)`` within ``bits`` bits.
 
     The links span the groups; they are not all pairs. Input rows must be
-    distinct and not null.
+    distinct and not null. Fingerprints that share a band form a subtree, which
+    one task joins. A subtree of over ``most`` is dealt out again by bands of
+    its other bits, in one of which any two that link agree as well.
     """
     bands = bits + 1
     edges = [64 * i // bands for i in range(bands + 1)]
     turned = lambda by: F.col("fingerprint") if by == 0 else F.shiftleft("fingerprint", by).bitwiseOR(
         F.shiftrightunsigned("fingerprint", 64 - by)
     )
-    paths = [
-        F.struct(
-            F.lit(i).alias("band"),
-            F.shiftrightunsigned(turned(edges[i]), 64 - (edges[i + 1] - edges[i])).alias("top"),
-            turned(edges[i]).alias("code"),
-        )
-        for i in range(bands)
-    ]
-    subtrees = prints.select(F.inline(F.array(*paths))).repartition("band", "top").sortWithinPartitions("band", "top")
-    return subtrees.mapInArrow(partial(_join_subtrees, edges=edges, bits=bits), "a bigint, b bigint")
+    section = lambda code, low, high: F.shiftrightunsigned(F.shiftleft(code, low), 64 - (high - low))
+    paths, inner = [], []
+    for i in range(bands):
+        depth = edges[i + 1] - edges[i]
+        cuts = [depth + (64 - depth) * j // bands for j in range(bands + 1)]
+        paths.append(F.struct(F.lit(i).alias("band"), section(turned(edges[i]), 0, depth).alias("top"), turned(edges[i]).alias("code")))
+        inner.append(F.array(*[F.xxhash64(F.lit(j), section(F.col("code"), cuts[j], cuts[j + 1])) for j in range(bands)]))
+    subtrees = prints.select(F.inline(F.array(*paths)))
+    # at most one row for every ``most`` codes
+    large = subtrees.groupBy("band", "top").agg(F.count("*").alias("size")).where(F.col("size") > most)
+    parts = F.when(F.col("size").isNull(), F.array(F.lit(0).cast("bigint"))).otherwise(F.element_at(F.array(*inner), F.col("band") + 1))
+    dealt = subtrees.join(F.broadcast(large), ["band", "top"], "left").select("band", "top", F.explode(parts).alias("part"), "code")
+    key = ["band", "top", "part"]
+    return dealt.repartition(*key).sortWithinPartitions(*key).mapInArrow(partial(_join_subtrees, edges=edges, bits=bits), "a bigint, b bigint")
 
 
 def _join_subtrees(batches: Iterator[pa.RecordBatch], edges: list[int], bits: int) -> Iterator[pa.RecordBatch]:
-    """Join each run of whole subtrees of one band as soon as it has arrived."""
-    rest = np.empty((3, 0), np.int64)
+    """Join each run of whole subtrees of one band, or whole parts of them, as soon as it has arrived."""
+    rest = np.empty((4, 0), np.int64)
     for batch in batches:
         rows = np.concatenate([rest, np.stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])], axis=1)
-        changes = np.flatnonzero((np.diff(rows[0]) != 0) | (np.diff(rows[1]) != 0))
+        changes = np.flatnonzero((np.diff(rows[:3]) != 0).any(axis=0))
         whole = changes[-1] + 1 if len(changes) else 0
         yield from _links(rows[:, :whole], edges, bits)
         rest = rows[:, whole:]
@@ -149,7 +156,7 @@ def _join_subtrees(batches: Iterator[pa.RecordBatch], edges: list[int], bits: in
 def _links(rows: np.ndarray, edges: list[int], bits: int) -> Iterator[pa.RecordBatch]:
     for band in np.unique(rows[0]):
         by, depth = edges[band], edges[band + 1] - edges[band]
-        codes = np.sort(rows[2, rows[0] == band].view(np.uint64))
+        codes = np.unique(rows[3, rows[0] == band].view(np.uint64))  # parts of one subtree overlap
         root = trie_links(codes, depth, bits)
         moved = np.flatnonzero(root != np.arange(len(codes)))
         if by:
