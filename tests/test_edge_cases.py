@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import tracemalloc
 from decimal import Decimal
 
 import numpy as np
@@ -323,3 +324,12 @@ def test_customer_recommendations_skip_what_was_bought(spark):
     got = recommend.customer_recommendations(sales, links, n=3).collect()
     assert sorted(tuple(r) for r in got) == [
         ("c1", "c", 0.5, 1), ("c1", "d", 0.5, 2), ("c1", "e", -0.5, 3), ("c2", "a", 0.1, 1)]
+
+
+def test_silhouette_blocks_hold_few_distances_at_a_time():
+    a, p = np.arange(3000.0), np.arange(5000.0)
+    tracemalloc.start()
+    found = sil._distance_sums(a, a * 0, p, p * 0)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found[0] == p.sum() and peak < 20e6  # the whole matrix has 120 MB
