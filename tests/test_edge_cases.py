@@ -333,3 +333,21 @@ def test_silhouette_blocks_hold_few_distances_at_a_time():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert found[0] == p.sum() and peak < 20e6  # the whole matrix has 120 MB
+
+
+def test_pairs_in_broad_baskets_are_never_rows(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "BLOCK", 40)
+    monkeypatch.setattr(recommend, "PAIR_BLOCK", 40)
+    joined, sums = [], recommend.co_purchase_sums
+    monkeypatch.setattr(recommend, "co_purchase_sums", lambda *a: joined.append(sums(*a)) or joined[-1])
+    # made-up: two customers who bought most products, and many with two each
+    rows = [("A", f"P{i:03d}", 1 + i % 3) for i in range(90)] + [("B", f"P{i:03d}", 1 + i % 4) for i in range(10, 100)]
+    rows += [(f"C{i:03d}", f"P{p % 100:03d}", 1 + i % 2) for i in range(100) for p in (i, i * 7 + 3)]
+    assert _recommended(spark, rows) == _brute_top(rows)
+    corr, met = _dense(rows).corr(), (_dense(rows) != 0).astype(int)
+    sales = spark.createDataFrame(rows, "customer_id string, product_id string, quantity int")
+    found = {(r.product_id, r.other_id): r.score for r in recommend.product_correlation(recommend.basket_matrix(sales)).collect()}
+    together = met.T @ met
+    assert set(found) == {(p, q) for p in corr for q in corr if p != q and together.loc[p, q]}
+    assert all(math.isclose(score, corr.loc[p, q], abs_tol=1e-9) for (p, q), score in found.items())
+    assert [df.count() <= 100 for df in joined] == [True, True]
