@@ -351,3 +351,13 @@ def test_pairs_in_broad_baskets_are_never_rows(spark, monkeypatch):
     assert set(found) == {(p, q) for p in corr for q in corr if p != q and together.loc[p, q]}
     assert all(math.isclose(score, corr.loc[p, q], abs_tol=1e-9) for (p, q), score in found.items())
     assert [df.count() <= 100 for df in joined] == [True, True]
+
+
+def test_rows_are_made_distinct_after_the_shuffle_only(spark):
+    # made-up rows: exact repeats, equal ids on different rows, values that differ in the column that is null
+    rows = [(1, "a", None), (1, "a", None), (2, None, "a"), (2, "a", None), (None, "b", "b"), (None, "b", "b")]
+    df = spark.createDataFrame(rows, "id int, x string, y string")
+    assert sorted(map(str, quality.distinct_rows(df).collect())) == sorted(map(str, df.distinct().collect()))
+    assert [r.id for r in quality.repeated_ids(df, "id").collect()] == [2]
+    plan = quality.distinct_rows(df)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" not in plan[plan.index("Exchange"):]
