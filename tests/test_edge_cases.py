@@ -361,3 +361,19 @@ def test_rows_are_made_distinct_after_the_shuffle_only(spark):
     assert [r.id for r in quality.repeated_ids(df, "id").collect()] == [2]
     plan = quality.distinct_rows(df)._jdf.queryExecution().executedPlan().toString()
     assert "HashAggregate" not in plan[plan.index("Exchange"):]
+
+
+def test_cube_shuffles_a_customer_once(spark):
+    # made-up sales; the null region is a group of its own
+    sales = spark.createDataFrame([(1, "c1", "p1", "s1", 1, 2, D("5.00")), (2, "c1", "p1", "s2", 1, 1, None), (3, "c2", "p1", "s1", 1, None, D("1.00"))],
+                                  "sale_id long, customer_id string, product_id string, store_id string, date_id int, quantity int, revenue decimal(10,2)")
+    dates = spark.createDataFrame([(1, dt.date(2024, 1, 5))], "date_id int, order_date date")
+    products = spark.createDataFrame([("p1", "tea")], "product_id string, category string")
+    stores = spark.createDataFrame([("s1", "north"), ("s2", None)], "store_id string, region string")
+    cube = kpis.sales_cube(sales, dates, products, stores)
+    got = {tuple(r)[:6]: tuple(r)[6:] for r in cube.collect()}
+    assert len(got) == 12
+    assert got[False, False, False, None, None, None] == (D("6.00"), 3, 3, 2)
+    assert got[False, False, True, None, None, None] == (None, 1, 1, 1)
+    moved = [x for x in cube._jdf.queryExecution().executedPlan().toString().split("\n") if "Exchange hashpartitioning" in x and "customer_id" in x]
+    assert moved and not any("by_month" in x or "grouping_id" in x for x in moved)
