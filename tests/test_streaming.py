@@ -282,3 +282,26 @@ def test_sales_and_payments_of_a_batch_are_committed_together(spark, sf0001):
         assert all(r[first] is None for r in got if not r.accepted)
     grown = sum(r.sales for r in got if r.accepted)
     assert (store.read("fact_sales").count(), store.read("fact_transactions").count()) == (loaded[0] + grown, loaded[1] + grown)
+
+
+def test_rows_of_the_stream_are_computed_once(spark, sf0001):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for rows in batches:
+            seen.add(len(rows))
+            yield rows
+
+    def run(name, schema, handler):
+        keys = ["batch_id", "batch_seq"]
+        handler.begin()
+        stream = live.deduplicated(table_stream(spark, table_path(sf0001, name), schema), keys)
+        before = seen.value
+        live.run_available(stream.mapInPandas(counted, stream.schema), handler, f"{root}/checkpoints/{name}")
+        assert seen.value - before == spark.read.parquet(table_path(sf0001, name)).dropDuplicates(keys).count()
+
+    root = tempfile.mkdtemp(prefix="tillroll-once-")
+    store = stream_jobs._loaded_store(spark, sf0001, root)
+    run("live_sales", schemas.LIVE_SALES, live.LiveSalesIngest(store, f"{root}/live"))
+    decisions = queries.live_batch_check(spark, sf0001)
+    run("live_payments", schemas.LIVE_PAYMENTS, live.LivePaymentsIngest(store, f"{root}/live_payments", decisions))

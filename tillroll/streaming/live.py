@@ -7,6 +7,9 @@ partitions with dynamic partition overwrite, and computes only from epochs
 before e. A micro-batch replayed after a failure therefore rewrites exactly
 the same rows, and readers that take all epochs never see a row twice.
 
+A micro-batch is written out before it is worked on, because every further
+pass over the stream's own rows would go through the state store again.
+
 The rows of an epoch enter the warehouse's facts in one commit that is named
 after it, so a replay adds nothing.
 
@@ -24,7 +27,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import kpis, quality, warehouse
 from tillroll.operators.ids import number_rows
 from tillroll.sources.schemas import DIM_DATE_COLUMNS, FACT_SALES_COLUMNS, FACT_TRANSACTIONS_COLUMNS
-from tillroll.sources.store import TableStore
+from tillroll.sources.store import TableStore, materialize
 
 
 def write_epoch(df: DataFrame, path: str, epoch: int) -> None:
@@ -220,16 +223,13 @@ class LiveSalesIngest:
         self.begin()
         epoch = 2 * number
         left = self.waiting(epoch)
-        rows = (batch if left is None else batch.unionByName(left[1])).persist()
-        try:
-            ready = self.complete(rows)
-            decided = read_epochs(self.store.spark, self.path("batches"), epoch)
-            if decided is not None:  # rows that come after their batch was decided do not wait
-                ready = ready.unionByName(decided.select("batch_id"))
-            write_epoch(rows.join(ready, "batch_id", "left_anti"), self.path("waiting"), epoch)
-            self._append(rows.join(ready, "batch_id", "left_semi"), epoch)
-        finally:
-            rows.unpersist()
+        rows = materialize(batch if left is None else batch.unionByName(left[1]))
+        ready = self.complete(rows)
+        decided = read_epochs(self.store.spark, self.path("batches"), epoch)
+        if decided is not None:  # rows that come after their batch was decided do not wait
+            ready = ready.unionByName(decided.select("batch_id"))
+        write_epoch(rows.join(ready, "batch_id", "left_anti"), self.path("waiting"), epoch)
+        self._append(rows.join(ready, "batch_id", "left_semi"), epoch)
 
     def finish(self) -> None:
         """Decide the batches that are still incomplete now that the input has ended."""
@@ -239,30 +239,27 @@ class LiveSalesIngest:
 
     def _append(self, batch: DataFrame, epoch: int) -> None:
         """Decide all batches in ``batch`` and append the accepted ones."""
-        rows = self.sales(batch).persist()
-        try:
-            decisions = self.decisions(rows, epoch).persist()
-            write_epoch(decisions, self.path("batches"), epoch)
-            dates = self.store.read("dim_date")
-            extended = warehouse.extend_dim_date(dates, rows.select("order_date"))
-            accepted = rows.join(decisions.where("accepted").select("batch_id"), "batch_id", "left_semi")
-            first = top_id(rows.sparkSession, self.path("summary"), epoch) + 1
-            numbered = number_rows(accepted, ["batch_id", "batch_seq"], first, "sale_id")
-            facts = numbered.join(extended.select("order_date", "date_id"), "order_date").select(
-                "batch_id", "batch_seq", "sale_id", "order_date", "date_id", "product_id", "customer_id",
-                "store_id", "quantity", "revenue", "discount")
-            write_epoch(facts, self.path("facts"), epoch)
-            written = epoch_rows(self.path("facts"), epoch, facts)
-            new_dates = extended.join(dates.select("date_id"), "date_id", "left_anti").select(DIM_DATE_COLUMNS)
-            self.store.commit(append={"dim_date": new_dates, "fact_sales": written.select(FACT_SALES_COLUMNS), **self.appends(batch, epoch)},
-                              once=f"{self.root}/facts/{epoch}")
-            write_epoch(written.agg(F.max("sale_id").alias("top")), self.path("summary"), epoch)
-            for view in self.views.values():
-                view.update(written, epoch)
-            self.publish(epoch)
-            decisions.unpersist()
-        finally:
-            rows.unpersist()
+        batch = materialize(batch)
+        rows = self.sales(batch)
+        decisions = materialize(self.decisions(rows, epoch))
+        write_epoch(decisions, self.path("batches"), epoch)
+        dates = self.store.read("dim_date")
+        extended = warehouse.extend_dim_date(dates, rows.select("order_date"))
+        accepted = rows.join(decisions.where("accepted").select("batch_id"), "batch_id", "left_semi")
+        first = top_id(rows.sparkSession, self.path("summary"), epoch) + 1
+        numbered = number_rows(accepted, ["batch_id", "batch_seq"], first, "sale_id")
+        facts = numbered.join(extended.select("order_date", "date_id"), "order_date").select(
+            "batch_id", "batch_seq", "sale_id", "order_date", "date_id", "product_id", "customer_id",
+            "store_id", "quantity", "revenue", "discount")
+        write_epoch(facts, self.path("facts"), epoch)
+        written = epoch_rows(self.path("facts"), epoch, facts)
+        new_dates = extended.join(dates.select("date_id"), "date_id", "left_anti").select(DIM_DATE_COLUMNS)
+        self.store.commit(append={"dim_date": new_dates, "fact_sales": written.select(FACT_SALES_COLUMNS), **self.appends(batch, epoch)},
+                          once=f"{self.root}/facts/{epoch}")
+        write_epoch(written.agg(F.max("sale_id").alias("top")), self.path("summary"), epoch)
+        for view in self.views.values():
+            view.update(written, epoch)
+        self.publish(epoch)
 
     def facts(self) -> DataFrame | None:
         done = read_epochs(self.store.spark, self.path("facts"))
@@ -369,7 +366,7 @@ class LivePaymentsIngest:
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         self.begin()
-        accepted = batch.join(self.decided, "batch_id", "left_semi")
+        accepted = materialize(batch.join(self.decided, "batch_id", "left_semi"))
         first = top_id(batch.sparkSession, f"{self.root}/summary", epoch) + 1
         numbered = number_rows(accepted, ["batch_id", "batch_seq"], first, "transaction_id")
         facts = numbered.select("batch_id", "batch_seq", *FACT_TRANSACTIONS_COLUMNS)
