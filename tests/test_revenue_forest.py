@@ -31,3 +31,19 @@ def test_features_with_many_values_are_grown_on_a_bounded_number_of_levels(spark
 def test_no_rows_to_fit_on_fail_clearly(spark):
     with pytest.raises(ValueError, match="no rows"):
         models.fit_revenue_model(_sales(spark, 0), trees=1)
+
+
+def test_forest_scores_each_pair_of_features_once(spark):
+    rows, seen = _sales(spark), []
+    model = models.fit_revenue_model(rows, trees=2)
+
+    class Watched:
+        def transform(self, df):
+            seen.append(df.count())
+            return model.transform(df)
+
+    found = models.predict_revenue(Watched(), rows)
+    assert seen == [5 * 7]
+    assert found.columns == [*rows.columns, "predicted_revenue"]
+    each = model.transform(models.revenue_features(rows)).selectExpr("sale_id", "round(prediction, 6)")
+    assert {tuple(r) for r in found.select("sale_id", "predicted_revenue").collect()} == {tuple(r) for r in each.collect()}
