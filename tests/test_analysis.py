@@ -69,3 +69,10 @@ def test_backtest_equals_a_plain_count(spark):
 def test_backtest_without_sales(spark):
     got = backtest.recommendation_backtest(spark.createDataFrame([], SALES)).collect()
     assert sorted(map(tuple, got)) == [("popular", 0, 0, 0, 0), ("recommended", 0, 0, 0, 0)]
+
+
+def test_price_realisation_moves_only_the_columns_it_needs(spark, sf0001):
+    plan = analysis.price_realisation(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "hashpartitioning(" in line]
+    assert any("src_line" in line for line in dealt)
+    assert not any("customer_name" in line for line in dealt)
