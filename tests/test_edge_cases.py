@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import isolation, kpis, models, quality, recommend, warehouse
 from tillroll.operators import silhouette as sil
 from tillroll.operators.ids import number_rows
+from tillroll.plans.warehouse_jobs import SalesWarehouse
 from tillroll.sources import feeds, schemas
 
 D = Decimal
@@ -363,6 +364,19 @@ def test_rows_are_made_distinct_after_the_shuffle_only(spark):
     assert "HashAggregate" not in plan[plan.index("Exchange"):]
 
 
+def test_load_shuffles_facts_instead_of_whole_lines(spark, tmp_path):
+    # made-up lines, each delivered twice; ids 2 and null keep theirs out of the facts
+    lines = _sales(spark, [(i, "C1", "P1", "S1", "Lyon", "2024-01-03", "10.00", 2) for i in (1, 2, 2, None, 3)])
+    lines.union(lines).write.parquet(f"{tmp_path}/sales_feed.parquet")
+    loading = SalesWarehouse(spark, str(tmp_path))
+    assert sorted(r.sale_id for r in loading.fact_sales.collect()) == [1, 3]
+    assert sorted((r.src_line, r.reasons) for r in loading.sales_quarantine.collect()) == [
+        (3, ["transaction_id:duplicate"]), (4, ["transaction_id:duplicate"]), (5, ["transaction_id:null"])]
+    for table in (loading.fact_sales, loading.dim_product):
+        moved = [x for x in table._jdf.queryExecution().executedPlan().toString().split("\n") if "Exchange hashpartitioning" in x]
+        assert moved and not any("brand" in x and "region" in x for x in moved)
+
+
 def test_cube_shuffles_a_customer_once(spark):
     # made-up sales; the null region is a group of its own
     sales = spark.createDataFrame([(1, "c1", "p1", "s1", 1, 2, D("5.00")), (2, "c1", "p1", "s2", 1, 1, None), (3, "c2", "p1", "s1", 1, None, D("1.00"))],
