@@ -9,6 +9,7 @@ from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.plans import csv_load, incremental
 from tillroll.sources import feeds, schemas
@@ -31,6 +32,18 @@ def write(path, columns, rows, **options):
         file.writerows(rows)
 
 
+def test_no_more_fields_are_read_than_headers_have(spark, tmp_path):
+    # made-up files: a blank line before the header, and a header that goes on after a line break
+    (tmp_path / "a").mkdir()
+    (tmp_path / "a/1.csv").write_text('\nx,y,z\n1,"2,\n,,,,,",3\n')
+    assert feeds._most_fields(spark, str(tmp_path / "a")) == 3
+    (tmp_path / "a/2.csv").write_text('"x\nx",y,z,x\n1,2,3,4\n')
+    assert feeds._most_fields(spark, str(tmp_path / "a")) == feeds.CSV_FIELDS + 1
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in "xz"])
+    lines, _ = feeds.csv_lines(spark, str(tmp_path), "a", schema)
+    assert sorted((r.src_file, r.x, r.z) for r in lines.collect()) == [("a/1.csv", "1", "3"), ("a/2.csv", "4", "3")]
+
+
 def test_every_line_of_every_file_is_accounted_for(spark, tmp_path):
     nulls = ["", *feeds.CSV_NULLS]
     write(tmp_path / "landing/a b+c.csv", SALES, [SALE, SALE | {"transaction_id": "2", "price": "free"}, SALE | {"transaction_id": "3", "order_date": "N/A"},
